@@ -24,20 +24,31 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_document(text: Column) -> Column:
-    """Variant of the one JSON value that ``text`` holds, or NULL when it is not exactly one.
+def wrap_for_parse(text: Column) -> Column:
+    """Parse ``text`` as the first element of ``[text, hash(text)]``.
 
-    ``try_parse_json`` stops after the first value and ignores what follows, so the text
-    is parsed as the first element of a two-element array whose second element is a
-    hash of the text.  Trailing text, a second value or an unbalanced bracket then
-    shows up as a wrong element count or a wrong second element.
+    ``try_parse_json`` stops after the first value and ignores what follows, so a
+    second element that must equal a hash of the text shows whether the text was
+    exactly one value: trailing text, a second value or an unbalanced bracket shows
+    up as a missing, wrong or extra element.  See ``document_of``.
     """
     h = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == h) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+
+
+def document_of(wrapped: Column, text: Column) -> Column:
+    """The message's JSON value from ``wrap_for_parse``, NULL unless the text was one value."""
+    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
     return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_document(text: Column) -> Column:
+    """Variant of the one JSON value that ``text`` holds, or NULL when it is not exactly one."""
+    return document_of(wrap_for_parse(text), text)
+
+
 def is_object_text(text: Column) -> Column:
     """For text already known to be one JSON value: true when that value is an object."""
     return text.rlike("^" + JSON_WS + "\\{")
@@ -64,11 +75,17 @@ class Member:
     VOID for JSON null, OBJECT<...> or ARRAY<...>; NULL when the member is absent.
     """
 
-    def __init__(self, doc: Column, text: Column, name: str):
+    def __init__(self, name: str, value: Column, kind: Column, text: Column):
         self.name = name
         self.text = text
-        self.value = F.variant_get(doc, member_path(name), "variant")
-        self.kind = F.schema_of_variant(self.value)
+        self.value = value
+        self.kind = kind
+
+    @classmethod
+    def of(cls, doc: Column, text: Column, name: str) -> "Member":
+        """Member ``name`` of document ``doc`` (expressions evaluated where used)."""
+        value = F.variant_get(doc, member_path(name), "variant")
+        return cls(name, value, F.schema_of_variant(value), text)
 
     @property
     def present(self) -> Column:

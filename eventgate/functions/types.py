@@ -15,10 +15,10 @@ from .json import Member
 INF = float("inf")
 
 
-def typed(member: Member, declared: str, *, true_is_one: bool = False) -> tuple[Column, Column]:
-    """``(value, fits)`` of a present member under a declared type.
+def candidate(member: Member, declared: str, *, true_is_one: bool = False) -> Column:
+    """The member converted to its declared type, or NULL when the value does not fit.
 
-    ``fits`` is true for JSON null (value NULL) and for values the type takes:
+    A present member fits when it is JSON null or when this gives a value:
 
     - STRING: a JSON string.
     - INTEGER: an integer literal within signed 64 bits (``true`` too, as 1, when
@@ -31,34 +31,27 @@ def typed(member: Member, declared: str, *, true_is_one: bool = False) -> tuple[
     """
     m = member
     if declared == "STRING":
-        ok = m.is_string
-        value = m.as_string()
-    elif declared == "INTEGER":
+        return F.when(m.is_string, m.as_string())
+    if declared == "INTEGER":
         # Variant types an integer literal as BIGINT exactly when it fits in 64 bits.
-        ok = m.kind == "BIGINT"
-        value = m.as_long()
+        out = F.when(m.kind == "BIGINT", m.as_long())
         if true_is_one:
-            is_true = m.is_boolean & m.as_boolean()
-            ok = ok | is_true
-            value = F.when(is_true, F.lit(1).cast("bigint")).otherwise(value)
-    elif declared == "FLOAT":
+            out = out.when(m.is_boolean & m.as_boolean(), F.lit(1).cast("bigint"))
+        return out
+    if declared == "FLOAT":
         d = m.as_double()
-        ok = m.is_number & d.isNotNull() & (F.abs(d) != F.lit(INF))
-        value = d
-    elif declared == "BOOLEAN":
-        ok = m.is_boolean
-        value = m.as_boolean()
-    elif declared == "TIMESTAMP":
+        return F.when(m.is_number, F.when(F.abs(d) != F.lit(INF), d))
+    if declared == "BOOLEAN":
+        return F.when(m.is_boolean, m.as_boolean())
+    if declared == "TIMESTAMP":
         micros = epoch_micros_floor(m.as_decimal())
-        parsed = iso_timestamp(m.as_string())
-        value = F.when(m.is_number, F.timestamp_micros(micros)).when(m.is_string, parsed)
-        ok = (m.is_number & micros.isNotNull()) | (m.is_string & parsed.isNotNull())
-    elif declared == "DATE":
-        parsed = strict_iso_date(m.as_string())
-        ok = m.is_string & parsed.isNotNull()
-        value = parsed
-    else:
-        raise ValueError(f"unknown declared type {declared!r}")
-    ok = F.coalesce(ok, F.lit(False))
-    fits = m.is_null | ok
-    return F.when(ok, value), fits
+        return F.when(m.is_number, F.timestamp_micros(micros)).when(m.is_string, iso_timestamp(m.as_string()))
+    if declared == "DATE":
+        return F.when(m.is_string, strict_iso_date(m.as_string()))
+    raise ValueError(f"unknown declared type {declared!r}")
+
+
+def typed(member: Member, declared: str, *, true_is_one: bool = False) -> tuple[Column, Column]:
+    """``(value, fits)`` of a present member under a declared type (see ``candidate``)."""
+    value = candidate(member, declared, true_is_one=true_is_one)
+    return value, member.is_null | value.isNotNull()

@@ -1,15 +1,39 @@
-"""Per-schema view of a parsed message: its declared members and their rule inputs."""
+"""Per-schema view of a parsed message: its declared members and their rule inputs.
+
+``Evaluation.prepare`` adds the intermediate columns in stages, each fenced so that
+every expression runs once per row: member values, their JSON types, then the typed
+candidates and rule inputs.  The verdict and the outputs then only read columns.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_of_epoch_seconds, epoch_seconds_floor, strict_iso_date
-from ..functions.json import Member, is_object_text
-from ..functions.types import typed
+from ..functions.json import Member, is_object_text, member_path
+from ..functions.types import candidate
 from ..schema import Schema
-from .parse import DOC, TEXT
+from .parse import DOC, TEXT, fence
+
+
+
+def names_where(flags: list[tuple[str, Column]]) -> Column:
+    """Array of the names whose flag is true, in the given order.
+
+    Built with ``array_remove`` rather than a lambda, so it stays in generated code.
+    Names are never empty, so the empty string marks the dropped entries.
+    """
+    return F.array_remove(F.array(*[F.when(c, F.lit(n)).otherwise(F.lit("")) for n, c in flags]), "")
+
+
+def any_of(conds: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
 
 
 class Evaluation:
@@ -19,56 +43,101 @@ class Evaluation:
         schema.require_valid()
         self.schema = schema
         self.tz = tz
-        text, doc = F.col(TEXT), F.col(DOC)
-        self.members = {f.name: Member(doc, text, f.name) for f in schema.fields}
-        self.is_object = text.isNotNull() & doc.isNotNull() & is_object_text(text)
+        self.fields = list(schema.fields)
+        self._idx = {f.name: i for i, f in enumerate(self.fields)}
+        # Intermediate columns are named per schema and zone, so several evaluations
+        # can share one parsed frame.
+        digest = hashlib.sha1(f"{schema.key}|{tz}|{schema.fields}".encode()).hexdigest()[:10]
+        self.prefix = f"__eg_{digest}_"
+        text = F.col(TEXT)
+        self.members = {
+            f.name: Member(f.name, self._c(f"m{i}"), self._c(f"k{i}"), text) for i, f in enumerate(self.fields)
+        }
+        self.is_object = self._c("obj")
 
     def __getitem__(self, name: str) -> Member:
         return self.members[name]
 
+    def _n(self, name: str) -> str:
+        return self.prefix + name
+
+    def _c(self, name: str) -> Column:
+        return F.col(self.prefix + name)
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """Add the staged intermediate columns (once; later calls return ``df``)."""
+        n = self._n
+        if n("ready") in df.columns:
+            return df
+        text, doc = F.col(TEXT), F.col(DOC)
+        stage = {n("obj"): text.isNotNull() & doc.isNotNull() & is_object_text(text)}
+        for i, f in enumerate(self.fields):
+            stage[n(f"m{i}")] = F.variant_get(doc, member_path(f.name), "variant")
+        df = fence(df, **stage)
+        df = fence(df, **{n(f"k{i}"): F.schema_of_variant(self._c(f"m{i}")) for i in range(len(self.fields))})
+        stage = {}
+        for i, f in enumerate(self.fields):
+            stage[n(f"t{i}")] = candidate(self.members[f.name], f.type, true_is_one=(f.name == "event_version"))
+        stage[n("tsfloat")] = F.coalesce(self.members["event_timestamp"].is_fraction_literal, F.lit(False))
+        stage[n("verok")] = F.coalesce(self._version_ok(), F.lit(False))
+        stage[n("pdate")] = self._partition_date()
+        stage[n("esecs")] = self._event_seconds()
+        df = fence(df, **stage)
+        return fence(df, **{n("edate"): day_of_epoch_seconds(self._c("esecs"), self.tz), n("ready"): F.lit(True)})
+
     # -- projection -----------------------------------------------------------------
     def missing(self) -> Column:
         """Declared names absent from the object, in declared order."""
-        return F.array_compact(F.array(*[F.when(m.absent, F.lit(n)) for n, m in self.members.items()]))
+        return names_where([(n, m.absent) for n, m in self.members.items()])
+
+    def any_missing(self) -> Column:
+        return any_of([m.absent for m in self.members.values()])
 
     # -- casting --------------------------------------------------------------------
-    def typed(self, name: str) -> tuple[Column, Column]:
-        f = next(f for f in self.schema.fields if f.name == name)
-        return typed(self.members[name], f.type, true_is_one=(name == "event_version"))
+    def value(self, name: str) -> Column:
+        return self._c(f"t{self._idx[name]}")
+
+    def fits(self, name: str) -> Column:
+        return self.members[name].is_null | self.value(name).isNotNull()
 
     def mismatch(self) -> Column:
         """Declared names whose non-null value does not fit the declared type, in order."""
-        flags = []
-        for f in self.schema.fields:
-            _, fits = self.typed(f.name)
-            flags.append(F.when(~fits, F.lit(f.name)))
-        return F.array_compact(F.array(*flags))
+        return names_where([(f.name, ~self.fits(f.name)) for f in self.fields])
+
+    def any_mismatch(self) -> Column:
+        return any_of([~self.fits(f.name) for f in self.fields])
 
     def typed_columns(self) -> list[Column]:
-        return [self.typed(f.name)[0].cast(f.spark_type).alias(f.name) for f in self.schema.fields]
+        return [self.value(f.name).cast(f.spark_type).alias(f.name) for f in self.fields]
 
     # -- rules ----------------------------------------------------------------------
-    def timestamp_is_float(self) -> Column:
-        return self["event_timestamp"].is_fraction_literal
-
-    def name_is_string(self) -> Column:
-        return self["event_name"].is_string
-
-    def version_ok(self) -> Column:
+    def _version_ok(self) -> Column:
         v = self["event_version"]
         at_least_one = F.try_variant_get(v.value, "$", "double") >= F.lit(1.0)
         return (v.is_integer_literal & at_least_one) | (v.is_boolean & v.as_boolean())
 
-    def partition_date(self) -> Column:
+    def _partition_date(self) -> Column:
         d = self["date"]
         return F.when(d.is_string, strict_iso_date(d.as_string()))
 
-    def event_seconds(self) -> Column:
+    def _event_seconds(self) -> Column:
         ts = self["event_timestamp"]
         return F.when(ts.is_number, epoch_seconds_floor(ts.as_decimal()))
 
-    def event_date(self, tz: str | None = None) -> Column:
-        return day_of_epoch_seconds(self.event_seconds(), tz or self.tz)
+    def timestamp_is_float(self) -> Column:
+        return self._c("tsfloat")
+
+    def name_is_string(self) -> Column:
+        return self["event_name"].is_string
+
+    def version_ok(self) -> Column:
+        return self._c("verok")
+
+    def partition_date(self) -> Column:
+        return self._c("pdate")
+
+    def event_date(self) -> Column:
+        return self._c("edate")
 
     def reason(self) -> Column:
         """First failed rule, in the fixed order, or NULL when the message is accepted."""
@@ -77,15 +146,15 @@ class Evaluation:
         return (
             F.when(text.isNull(), F.lit("invalid_utf8"))
             .when(doc.isNull(), F.lit("malformed_json"))
-            .when(~is_object_text(text), F.lit("not_an_object"))
-            .when(F.size(self.missing()) > 0, F.lit("missing_field"))
-            .when(~F.coalesce(self.timestamp_is_float(), F.lit(False)), F.lit("timestamp_not_float"))
-            .when(~F.coalesce(self.name_is_string(), F.lit(False)), F.lit("name_not_string"))
-            .when(~F.coalesce(self.version_ok(), F.lit(False)), F.lit("bad_version"))
+            .when(~self.is_object, F.lit("not_an_object"))
+            .when(self.any_missing(), F.lit("missing_field"))
+            .when(~self.timestamp_is_float(), F.lit("timestamp_not_float"))
+            .when(~self.name_is_string(), F.lit("name_not_string"))
+            .when(~self.version_ok(), F.lit("bad_version"))
             .when(pdate.isNull(), F.lit("bad_date"))
             .when(edate.isNull(), F.lit("timestamp_out_of_range"))
             .when(pdate != edate, F.lit("date_mismatch"))
-            .when(F.size(self.mismatch()) > 0, F.lit("type_mismatch"))
+            .when(self.any_mismatch(), F.lit("type_mismatch"))
         )
 
     def detail(self, reason: Column) -> Column:
@@ -107,10 +176,7 @@ class Evaluation:
             .when(reason == "timestamp_out_of_range", shown("event_timestamp"))
             .when(
                 reason == "date_mismatch",
-                F.concat(
-                    shown("date"), F.lit(" event_date="), self.event_date().cast("string"),
-                    F.lit(" tz=" + self.tz),
-                ),
+                F.concat(shown("date"), F.lit(" event_date="), self.event_date().cast("string"), F.lit(" tz=" + self.tz)),
             )
             .when(reason == "type_mismatch", F.array_join(self.mismatch(), ","))
         )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import decode_utf8, is_object_text, parse_document
+from ..functions.json import decode_utf8, document_of, is_object_text, wrap_for_parse
 
 # Internal columns carried between operators.  The names are reserved.
 TEXT = "__eg_text"
 DOC = "__eg_doc"
+WRAPPED = "__eg_wrapped"
 
 OUTCOMES = ("invalid_utf8", "malformed_json", "not_an_object", "object")
 
@@ -18,15 +19,18 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop the optimizer from copying expensive expressions into later operators.
+def fence(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` so that each is evaluated exactly once per row.
 
     Filters on derived columns would otherwise be pushed below the projection that
     computes them, with the parse expression copied into every use.  A generator's
-    output cannot be substituted, so ``inline(array(struct(*)))`` keeps one evaluation.
-    It is narrow: no shuffle, and it works on streaming DataFrames.
+    output cannot be substituted, so the new columns come out of
+    ``inline(array(struct(...)))``.  Only the new columns pass through the generator:
+    the input columns stay prunable, so the scan still reads only what is used.  It is
+    narrow (no shuffle) and works on streaming DataFrames.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(_quoted(c)) for c in df.columns]))))
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
 
 
 def with_document(df: DataFrame, *, value: str = "value", text: str | None = None) -> DataFrame:
@@ -39,9 +43,9 @@ def with_document(df: DataFrame, *, value: str = "value", text: str | None = Non
     if DOC in df.columns:
         return df
     t = F.col(_quoted(text)) if text is not None else decode_utf8(F.col(_quoted(value)))
-    staged = df.withColumn(TEXT, t)
-    staged = fence(staged)
-    return fence(staged.withColumn(DOC, parse_document(F.col(TEXT))))
+    staged = fence(df, **{TEXT: t})
+    staged = fence(staged, **{WRAPPED: wrap_for_parse(F.col(TEXT))})
+    return fence(staged, **{DOC: document_of(F.col(WRAPPED), F.col(TEXT))}).drop(WRAPPED)
 
 
 def outcome_column() -> "F.Column":

@@ -94,8 +94,8 @@ def project_fields(df: DataFrame, schema: Schema, **source) -> DataFrame:
     text needs a small tokenizer, which runs as an Arrow-batched pandas UDF; the
     ingestion itself never needs it.
     """
-    df = with_document(df, **source)
     ev = Evaluation(schema)
+    df = ev.prepare(with_document(df, **source))
     objects = df.where(ev.is_object)
     lit = _literals_udf(schema.names)(F.col(TEXT))
     out = objects.withColumn("__eg_literals", lit)
@@ -110,7 +110,7 @@ def cast_to_schema(df: DataFrame, schema: Schema, **source) -> DataFrame:
     ``mismatch`` lists, in declared order, the fields whose non-null JSON value does
     not fit the declared type; those fields are NULL.
     """
-    df = with_document(df, **source)
     ev = Evaluation(schema)
-    complete = df.where(ev.is_object & (F.size(ev.missing()) == 0))
+    df = ev.prepare(with_document(df, **source))
+    complete = df.where(ev.is_object & ~ev.any_missing())
     return complete.select("*", *ev.typed_columns(), ev.mismatch().alias("mismatch"))

@@ -42,34 +42,34 @@ DISCARDING = tuple(r for r in REASONS if r not in RAISING)
 
 def _complete(df: DataFrame, ev: Evaluation) -> DataFrame:
     """Object messages with every declared member present."""
-    return df.where(ev.is_object & (F.size(ev.missing()) == 0))
+    return df.where(ev.is_object & ~ev.any_missing())
 
 
 def check_event_timestamp(df: DataFrame, schema: Schema, **source) -> DataFrame:
     """Keep complete messages whose event_timestamp is a number with fraction or exponent."""
-    df = with_document(df, **source)
     ev = Evaluation(schema)
+    df = ev.prepare(with_document(df, **source))
     return _complete(df, ev).where(F.coalesce(ev.timestamp_is_float(), F.lit(False)))
 
 
 def check_event_name(df: DataFrame, schema: Schema, **source) -> DataFrame:
     """Keep complete messages whose event_name is a JSON string (any content)."""
-    df = with_document(df, **source)
     ev = Evaluation(schema)
+    df = ev.prepare(with_document(df, **source))
     return _complete(df, ev).where(F.coalesce(ev.name_is_string(), F.lit(False)))
 
 
 def check_event_version(df: DataFrame, schema: Schema, **source) -> DataFrame:
     """Keep complete messages whose event_version is an integer literal >= 1, or true."""
-    df = with_document(df, **source)
     ev = Evaluation(schema)
+    df = ev.prepare(with_document(df, **source))
     return _complete(df, ev).where(F.coalesce(ev.version_ok(), F.lit(False)))
 
 
 def check_partition_date(df: DataFrame, schema: Schema, tz: str = "UTC", **source) -> DataFrame:
     """Keep complete messages with a float event_timestamp whose day in ``tz`` equals date."""
-    df = with_document(df, **source)
     ev = Evaluation(schema, tz)
+    df = ev.prepare(with_document(df, **source))
     pdate, edate = ev.partition_date(), ev.event_date()
     ok = F.coalesce(ev.timestamp_is_float(), F.lit(False)) & pdate.isNotNull() & edate.isNotNull() & (pdate == edate)
     return _complete(df, ev).where(ok)
@@ -77,15 +77,15 @@ def check_partition_date(df: DataFrame, schema: Schema, tz: str = "UTC", **sourc
 
 def parse_partition_date(df: DataFrame, schema: Schema, **source) -> DataFrame:
     """Object messages that have a date member, with ``partition_date`` read strictly."""
-    df = with_document(df, **source)
     ev = Evaluation(schema)
+    df = ev.prepare(with_document(df, **source))
     return df.where(ev.is_object & ev["date"].present).withColumn("partition_date", ev.partition_date())
 
 
 def derive_event_date(df: DataFrame, schema: Schema, tz: str = "UTC", **source) -> DataFrame:
     """Object messages with an event_timestamp member, with ``event_date``: its day in ``tz``."""
-    df = with_document(df, **source)
     ev = Evaluation(schema, tz)
+    df = ev.prepare(with_document(df, **source))
     return df.where(ev.is_object & ev["event_timestamp"].present).withColumn("event_date", ev.event_date())
 
 
@@ -95,10 +95,9 @@ def quality_gate(df: DataFrame, schema: Schema, tz: str = "UTC", *, typed: bool
     The typed fields are added under ``__eg_row`` (a struct in declared order) so they
     never clash with carried columns.  One verdict per input row; nothing is dropped.
     """
-    df = with_document(df, **source)
     ev = Evaluation(schema, tz)
-    out = df.withColumn("reason", ev.reason())
-    out = fence(out)
+    df = ev.prepare(with_document(df, **source))
+    out = fence(df, reason=ev.reason())
     out = out.withColumn("detail", ev.detail(F.col("reason")))
     if typed:
         out = out.withColumn("__eg_row", F.struct(*ev.typed_columns()))
