@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,7 +72,16 @@ def member_literals(text: str) -> dict[str, str]:
         i = _WS.match(text, i + 1).end()
 
 
+def _ship_by_value() -> None:
+    """Send this module's helpers with the UDF, so executors need not install the package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _literals_udf(names: list[str]):
+    _ship_by_value()
+
     @pandas_udf("array<string>")
     def literals(texts: pd.Series) -> pd.Series:
         def one(t):

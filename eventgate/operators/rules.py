@@ -93,8 +93,10 @@ def quality_gate(df: DataFrame, schema: Schema, tz: str = "UTC", *, typed: bool
     """Add ``reason`` and ``detail`` to every message, and the typed declared fields.
 
     The typed fields are added under ``__eg_row`` (a struct in declared order) so they
-    never clash with carried columns.  One verdict per input row; nothing is dropped.
+    never clash with carried columns; ``reason`` and ``detail`` columns already present
+    (rejects being replayed) are replaced.  One verdict per input row; nothing is dropped.
     """
+    df = df.drop("reason", "detail", "__eg_row")
     ev = Evaluation(schema, tz)
     df = ev.prepare(with_document(df, **source))
     out = fence(df, reason=ev.reason())
