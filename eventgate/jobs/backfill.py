@@ -38,7 +38,7 @@ def backfill_days_resumable(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     target = f"{t.run_folder('backfill-days')}/{KEY}"
     lines = t.archive_lines()
-    BF.backfill_days(spark, lines, t.schema(KEY), target, stop_after=3)
+    BF.backfill_days(spark, lines, t.schema(KEY), target, stop_after=1)
     BF.backfill_days(spark, lines, t.schema(KEY), target)
     return BF.read_backfill(spark, target, t.schema(KEY))
 

@@ -114,10 +114,10 @@ def load_catalogue(catalogue: DataFrame) -> dict[str, Schema]:
     Column expressions depend on each schema's fields, so the (small) catalogue is
     read to the driver.  Its size is checked first.
     """
-    n = catalogue.count()
-    if n > MAX_CATALOGUE_KEYS:
-        raise ValueError(f"catalogue has {n} keys; more than {MAX_CATALOGUE_KEYS} is not a catalogue")
+    rows = catalogue.select("schema_key", "fields").limit(MAX_CATALOGUE_KEYS + 1).collect()
+    if len(rows) > MAX_CATALOGUE_KEYS:
+        raise ValueError(f"catalogue has more than {MAX_CATALOGUE_KEYS} keys; that is not a catalogue")
     out: dict[str, Schema] = {}
-    for row in catalogue.select("schema_key", "fields").collect():
+    for row in rows:
         out[row["schema_key"]] = Schema.of(row["schema_key"], row["fields"] or [])
     return out
