@@ -164,12 +164,12 @@ def ingest_catalogue(
 VALIDATE_CATALOGUE_SQL = """
 select schema_key, cast(len(fields) as integer) as n_fields,
   case when len(fields) = 0 then 'empty_schema'
-       when not (list_contains(list_transform(fields, f -> f.name), 'event_timestamp')
-             and list_contains(list_transform(fields, f -> f.name), 'event_name')
-             and list_contains(list_transform(fields, f -> f.name), 'event_version')
-             and list_contains(list_transform(fields, f -> f.name), 'date')) then 'missing_envelope'
-       when len(list_distinct(list_transform(fields, f -> f.name))) < len(fields) then 'duplicate_field'
-       when len(list_filter(fields, f -> f.type not in ('STRING','INTEGER','FLOAT','BOOLEAN','TIMESTAMP','DATE'))) > 0
+       when not (list_contains(list_transform(fields, lambda f: f.name), 'event_timestamp')
+             and list_contains(list_transform(fields, lambda f: f.name), 'event_name')
+             and list_contains(list_transform(fields, lambda f: f.name), 'event_version')
+             and list_contains(list_transform(fields, lambda f: f.name), 'date')) then 'missing_envelope'
+       when len(list_distinct(list_transform(fields, lambda f: f.name))) < len(fields) then 'duplicate_field'
+       when len(list_filter(fields, lambda f: f.type not in ('STRING','INTEGER','FLOAT','BOOLEAN','TIMESTAMP','DATE'))) > 0
             then 'unknown_type'
   end as problem,
   problem is null as valid
@@ -181,7 +181,7 @@ select schema_key,
   'ingest-' || replace(schema_key, '_', '-') || '-to-bigquery' as job_name,
   regexp_extract(schema_key, '^(.*)_[^_]*$', 1) || '_subscription' as subscription,
   schema_key as table_name,
-  array_to_string(list_transform(fields, f -> f.name || ':' || f.type), ',') as field_list,
+  array_to_string(list_transform(fields, lambda f: f.name || ':' || f.type), ',') as field_list,
   exists (select 1 from subscriptions s
           where s.subscription = regexp_extract(schema_key, '^(.*)_[^_]*$', 1) || '_subscription') as has_subscription
 from catalogue
