@@ -36,9 +36,36 @@ def _spread_by_date(df: DataFrame, files_per_date: int | None) -> DataFrame:
     return df.repartition(F.col("date"), bucket)
 
 
-def append_table(df: DataFrame, path: str, *, files_per_date: int | None = None, partition_by: str = "date") -> None:
-    """Append rows to a Parquet table partitioned by ``partition_by``; never rewrites old rows."""
-    _spread_by_date(df, files_per_date).write.mode("append").partitionBy(partition_by).parquet(path)
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Cluster rows by ``column`` before a partitioned write, with sizes left to AQE.
+
+    Without it every task writes one small file per date it touches (tasks x dates
+    files).  The rebalance hint shuffles on the column and lets adaptive execution
+    split a large date over several tasks and merge small ones, so files come out
+    near the advisory partition size whatever the skew between dates.
+    """
+    return df.hint("rebalance", F.col(column))
+
+
+def append_table(
+    df: DataFrame,
+    path: str,
+    *,
+    files_per_date: int | None = None,
+    partition_by: str = "date",
+    rebalance: bool = True,
+) -> None:
+    """Append rows to a Parquet table partitioned by ``partition_by``; never rewrites old rows.
+
+    ``rebalance`` (default) sizes the output files with one shuffle; ``files_per_date``
+    instead fixes the number of files per date; with neither, each task writes its own
+    files directly (no shuffle).
+    """
+    if files_per_date:
+        df = _spread_by_date(df, files_per_date)
+    elif rebalance and not df.isStreaming:
+        df = rebalanced(df, partition_by)
+    df.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, keep: T.StructType | None = None) -> DataFrame:
@@ -67,7 +94,7 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
 
 def append_rejects(rejected: DataFrame, path: str) -> None:
     """Append rejected messages to the rejects table shared by all schema keys."""
-    rejected.write.mode("append").partitionBy("schema_key").parquet(path)
+    rebalanced(rejected, "schema_key").write.mode("append").partitionBy("schema_key").parquet(path)
 
 
 def read_rejects(spark: SparkSession, path: str, schema: T.StructType = REJECTS_SCHEMA) -> DataFrame:

@@ -46,6 +46,23 @@ SUBSCRIPTION_SCHEMA = T.StructType([
 ])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    Few large row groups (or one small file) leave most cores idle on a CPU-bound
+    parse.  Only then are rows hash-partitioned on ``keys`` (deterministic, so a
+    retried task gets the same rows).  Inputs that already have enough partitions,
+    as any large input has, are left untouched: no shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    cols = [F.col(k) for k in keys if k in df.columns] or [F.col(c) for c in df.columns[:3]]
+    return df.repartition(want, F.xxhash64(*cols))
+
+
 def read_messages(
     spark: SparkSession,
     path: str,
@@ -55,13 +72,16 @@ def read_messages(
     fmt: str = "parquet",
     columns: list[str] | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     **options,
 ) -> DataFrame:
     """Landed messages with a declared schema, as a batch or as a stream.
 
     ``subscription`` keeps one subscription's rows; the filter reaches the Parquet scan.
     Payload bytes are never touched.  A stream picks up files landing in ``path``
-    later; ``max_files_per_trigger`` bounds each micro-batch.
+    later; ``max_files_per_trigger`` bounds each micro-batch.  A batch read that yields
+    fewer partitions than ``min_partitions`` (default: the default parallelism) is
+    spread over that many tasks (see ``spread``).
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
@@ -72,13 +92,16 @@ def read_messages(
         df = df.where(F.col("subscription") == F.lit(subscription))
     if columns is not None:
         df = df.select(*columns)
+    if not streaming:
+        df = spread(df, min_partitions, ("message_id", "received_at", "subscription"))
     return df
 
 
 def read_archive_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """Lines of exported JSON-lines files as ``(path, line_no, line)`` rows."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(ARCHIVE_SCHEMA).parquet(path)
+    df = reader.schema(ARCHIVE_SCHEMA).parquet(path)
+    return df if streaming else spread(df, None, ("path", "line_no"))
 
 
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 
 from eventgate.jobs.common import Tables
+from eventgate.plans.ingest import ingest
+from eventgate.sources import read_messages
 
 
 def _plans(df):
@@ -12,7 +14,9 @@ def _plans(df):
 
 def test_ingest_plan(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
-    ing = t.ingest("sale_complete_v1")
+    schema = t.schema("sale_complete_v1")
+    messages = read_messages(spark, t.path("messages"), schema.default_subscription, min_partitions=1)
+    ing = ingest(messages, schema)
     for df in (ing.accepted, ing.rejected):
         optimized, physical = _plans(df)
         assert optimized.count("parseJson") == 1
@@ -26,5 +30,13 @@ def test_ingest_plan(spark, data_dir):
 def test_report_pre_aggregates(spark, data_dir):
     from eventgate.plans.reports import daily_sales
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
-    physical = _plans(daily_sales(t.ingest("sale_complete_v1").accepted))[1]
+    schema = t.schema("sale_complete_v1")
+    messages = read_messages(spark, t.path("messages"), schema.default_subscription, min_partitions=1)
+    physical = _plans(daily_sales(ingest(messages, schema).accepted))[1]
     assert physical.count("HashAggregate") >= 2 and physical.count("Exchange") == 1
+
+
+def test_small_input_is_spread_over_the_cores(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    m = t.messages("sale_complete_subscription")
+    assert m.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
