@@ -24,7 +24,7 @@ def backfill_archive_sale_complete_v1(spark: SparkSession, folder: str) -> DataF
     ing = BF.ingest_archive(t.archive_lines(), t.schema(KEY))
     run = t.run_folder("backfill")
     append_table(ing.accepted, f"{run}/{KEY}")
-    append_rejects(ing.rejected, f"{run}/rejects")
+    append_rejects(ing.rejected, f"{run}/rejects", KEY)
     return BF.read_backfill(spark, f"{run}/{KEY}", ing.schema, by_day_folder=False)
 
 

@@ -25,7 +25,7 @@ def ingest_key(spark: SparkSession, folder: str, key: str, *, tz: str = "UTC", o
     run = t.run_folder(f"ingest-{key}")
     append_table(ing.accepted, f"{run}/{key}")
     if on_error == "quarantine":
-        append_rejects(ing.rejected, f"{run}/rejects")
+        append_rejects(ing.rejected, f"{run}/rejects", key)
     return read_table(spark, f"{run}/{key}", ing.schema)
 
 
@@ -92,7 +92,7 @@ def replay_rejects_into_v2(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     v1 = t.ingest("sale_complete_v1")
     run = t.run_folder("replay-v2")
-    append_rejects(v1.rejected, f"{run}/rejects")
+    append_rejects(v1.rejected, f"{run}/rejects", "sale_complete_v1")
     stored = read_rejects(spark, f"{run}/rejects")
     replay = stored.where((F.col("schema_key") == "sale_complete_v1") & (F.col("reason") == "missing_field"))
     v2 = ingest(replay, t.schema("sale_complete_v2"))

@@ -118,7 +118,7 @@ def discard_log_job(spark: SparkSession, folder: str) -> DataFrame:
     ing = t.ingest(KEY)
     run = t.run_folder("discard-log")
     obs, metrics = reason_counts_observation("rejects_sale_complete_v1")
-    append_rejects(ing.rejected.observe(obs, *metrics), f"{run}/rejects")
+    append_rejects(ing.rejected.observe(obs, *metrics), f"{run}/rejects", KEY)
     return read_rejects(spark, f"{run}/rejects").where(F.col("schema_key") == KEY)
 
 

@@ -106,7 +106,7 @@ def backfill_days(
             .partitionBy("dt").parquet(target)
         )
         if rejects is not None:
-            append_rejects(ing.rejected.withColumn("dt", F.lit(day)), rejects)
+            append_rejects(ing.rejected.withColumn("dt", F.lit(day)), rejects, schema.key)
         spark.createDataFrame([(day, None)], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
         ran.append(day)
     return ran

@@ -144,7 +144,7 @@ def ingest_catalogue(
         accepted = ing.accepted.observe(acc_obs, F.count(F.lit(1)).alias("n"))
         rejected = ing.rejected.observe(rej_obs, F.count(F.lit(1)).alias("n"))
         append_table(accepted, f"{root}/{p.key}", files_per_date=files_per_date)
-        append_rejects(rejected, f"{root}/rejects")
+        append_rejects(rejected, f"{root}/rejects", p.key)
         return p.key, int(acc_obs.get["n"]), int(rej_obs.get["n"])
 
     todo = ingested_keys(plans)

@@ -92,9 +92,15 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
     )
 
 
-def append_rejects(rejected: DataFrame, path: str) -> None:
-    """Append rejected messages to the rejects table shared by all schema keys."""
-    rebalanced(rejected, "schema_key").write.mode("append").partitionBy("schema_key").parquet(path)
+def append_rejects(rejected: DataFrame, path: str, schema_key: str) -> None:
+    """Append one key's rejected messages to the rejects table shared by all keys.
+
+    The table is partitioned by ``schema_key`` and each key's job writes only its own
+    partition folder, so ingestions of different keys can append at the same time
+    without sharing a commit area.
+    """
+    rows = rejected.where(F.col("schema_key") == F.lit(schema_key)).drop("schema_key")
+    rows.write.mode("append").parquet(f"{path.rstrip('/')}/schema_key={schema_key}")
 
 
 def read_rejects(spark: SparkSession, path: str, schema: T.StructType = REJECTS_SCHEMA) -> DataFrame:
