@@ -70,6 +70,25 @@ def committed_days(spark: SparkSession, ledger: str) -> set:
         raise
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def stage_by_day(spark: SparkSession, lines: DataFrame, schema: Schema, staging: str) -> DataFrame:
+    """The key's lines written once, partitioned by day folder, and read back.
+
+    Later per-day jobs then read one partition each instead of scanning every line
+    again.  The staging table is written by one job; its ``_SUCCESS`` marker tells a
+    resumed run that it is complete.
+    """
+    if not _exists(spark, f"{staging}/_SUCCESS"):
+        own = lines.where(archive_key(F.col("path")) == F.lit(schema.key)).withColumn("dt", archive_day(F.col("path")))
+        own.write.mode("overwrite").partitionBy("dt").parquet(staging)
+    staged = T.StructType(list(lines.schema.fields) + [T.StructField("dt", T.DateType(), True)])
+    return spark.read.schema(staged).parquet(staging)
+
+
 def backfill_days(
     spark: SparkSession,
     lines: DataFrame,
@@ -88,8 +107,9 @@ def backfill_days(
     not yet recorded is simply rewritten whole.  ``stop_after`` ends the run after that
     many newly committed days.  Returns the days committed by this run.
     """
-    ledger = f"{target.rstrip('/')}/_committed_days"
-    own = lines.where(archive_key(F.col("path")) == F.lit(schema.key)).withColumn("dt", archive_day(F.col("path")))
+    base = target.rstrip("/")
+    ledger = f"{base}/_committed_days"
+    own = stage_by_day(spark, lines, schema, f"{base}/_staged_lines")
     # The work list: one entry per day folder (a calendar's worth, not data).
     days = sorted(r["dt"] for r in own.select("dt").distinct().collect() if r["dt"] is not None)
     done = committed_days(spark, ledger)
