@@ -111,12 +111,19 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     end of its line and numbering follows the file exactly.  A file is one unit of
     work, as an unsplittable (compressed) file would be anyway.
     """
-    files = spark.read.option("wholetext", "true").text(path).withColumn("path", F.input_file_name())
-    lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
-    n = files.select("path", F.size(F.split(F.col("value"), "\n", -1)).alias("n"), F.col("value").endswith("\n").alias("lf"))
-    lines = lines.join(n, "path")
-    keep = ~(F.col("lf") & (F.col("pos") == F.col("n") - 1))
-    return lines.where(keep).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.input_file_name().alias("path"), F.col("value")
+    )
+    parts = F.split(F.col("value"), "\n", -1)
+    exploded = files.select(
+        "path",
+        F.size(parts).alias("__n"),
+        F.col("value").endswith("\n").alias("__lf"),
+        F.posexplode(parts).alias("__pos", "line"),
+    )
+    # A final line feed ends the last line; it does not start another one.
+    keep = ~(F.col("__lf") & (F.col("__pos") == F.col("__n") - 1))
+    return exploded.where(keep).select("path", (F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:

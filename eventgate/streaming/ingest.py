@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.rules import REASONS
 from ..plans.ingest import ingest
 from ..schema import Schema
 from ..sources.messages import read_messages
@@ -72,12 +73,15 @@ def start_ingest_stream(
         )
     ing = ingest(messages, schema, tz=tz)
     name = schema.job_name
+    # Live counts per reason, reported with every micro-batch's progress
+    # (``query.lastProgress["observedMetrics"]["rejects"]``).
+    rejected = ing.rejected.observe("rejects", *[F.count(F.when(F.col("reason") == r, True)).alias(r) for r in REASONS])
     acc = (
         ing.accepted.writeStream.format("parquet").outputMode("append").partitionBy("date")
         .option("checkpointLocation", paths.checkpoint("accepted")).queryName(f"{name}-accepted")
     )
     rej = (
-        ing.rejected.writeStream.format("parquet").outputMode("append").partitionBy("reason")
+        rejected.writeStream.format("parquet").outputMode("append").partitionBy("reason")
         .option("checkpointLocation", paths.checkpoint("rejects")).queryName(f"{name}-rejects")
     )
     return _trigger(acc, trigger).start(paths.accepted), _trigger(rej, trigger).start(paths.rejects)

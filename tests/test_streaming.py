@@ -61,3 +61,15 @@ def test_streaming_aggregates_equal_batch(spark, data_dir, scratch):
         hourly_sales(batch).select("window_start", "n_sales"))
     dedup = read_table(spark, f"{scratch}/dedup", schema)
     assert dedup.count() == batch.select("message_id").distinct().count()
+
+
+def test_rejects_stream_reports_live_counts(spark, data_dir, scratch):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    schema = tables.schema("sale_complete_v1")
+    _land(spark, tables, f"{scratch}/landing", 0)
+    acc, rej = start_ingest_stream(spark, f"{scratch}/landing", schema, f"{scratch}/out")
+    await_all([acc, rej])
+    metrics = rej.lastProgress["observedMetrics"]["rejects"].asDict()
+    batch = ingest(read_messages(spark, f"{scratch}/landing", schema.default_subscription), schema)
+    want = {r["reason"]: r["count"] for r in batch.rejected.groupBy("reason").count().collect()}
+    assert {k: v for k, v in metrics.items() if v} == want
