@@ -75,11 +75,12 @@ class Member:
     VOID for JSON null, OBJECT<...> or ARRAY<...>; NULL when the member is absent.
     """
 
-    def __init__(self, name: str, value: Column, kind: Column, text: Column):
+    def __init__(self, name: str, value: Column, kind: Column, text: Column, decimal: Column | None = None):
         self.name = name
         self.text = text
         self.value = value
         self.kind = kind
+        self._decimal = decimal
 
     @classmethod
     def of(cls, doc: Column, text: Column, name: str) -> "Member":
@@ -147,8 +148,10 @@ class Member:
         )
 
     def as_decimal(self) -> Column:
-        """The number as decimal(38,18), NULL when it does not fit."""
-        return F.try_variant_get(self.value, "$", "decimal(38,18)")
+        """The number as decimal(38,18), NULL when it does not fit (or is not a number)."""
+        if self._decimal is not None:
+            return self._decimal
+        return F.when(self.is_number, F.try_variant_get(self.value, "$", "decimal(38,18)"))
 
     def json_text(self) -> Column:
         """The member rendered as JSON (normalised, not as written)."""

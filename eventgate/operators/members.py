@@ -50,8 +50,12 @@ class Evaluation:
         digest = hashlib.sha1(f"{schema.key}|{tz}|{schema.fields}".encode()).hexdigest()[:10]
         self.prefix = f"__eg_{digest}_"
         text = F.col(TEXT)
+        # Epoch seconds are read as decimals once per TIMESTAMP member (a costly conversion).
+        self._timestamps = [i for i, f in enumerate(self.fields) if f.type == "TIMESTAMP"]
         self.members = {
-            f.name: Member(f.name, self._c(f"m{i}"), self._c(f"k{i}"), text) for i, f in enumerate(self.fields)
+            f.name: Member(f.name, self._c(f"m{i}"), self._c(f"k{i}"), text,
+                           self._c(f"d{i}") if i in self._timestamps else None)
+            for i, f in enumerate(self.fields)
         }
         self.is_object = self._c("obj")
 
@@ -75,6 +79,8 @@ class Evaluation:
             stage[n(f"m{i}")] = F.variant_get(doc, member_path(f.name), "variant")
         df = fence(df, **stage)
         df = fence(df, **{n(f"k{i}"): F.schema_of_variant(self._c(f"m{i}")) for i in range(len(self.fields))})
+        raw = {i: Member(self.fields[i].name, self._c(f"m{i}"), self._c(f"k{i}"), text) for i in self._timestamps}
+        df = fence(df, **{n(f"d{i}"): raw[i].as_decimal() for i in self._timestamps})
         stage = {}
         for i, f in enumerate(self.fields):
             stage[n(f"t{i}")] = candidate(self.members[f.name], f.type, true_is_one=(f.name == "event_version"))
