@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventgate.llm.bloom import join_few
 from eventgate.llm.storage import stored
 
-BLOCKS = 1 << 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,35 +50,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def _bits(url: Column) -> tuple[Column, list[Column]]:
-    """The block of a URL and one bit in each of its four words."""
-    code = F.xxhash64(url)
-    return F.pmod(F.xxhash64(url, F.lit(1)), F.lit(BLOCKS)), [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(4)]
-
-
-def bloom_filter(listed: DataFrame) -> DataFrame:
-    """Blocks of the filter over the column ``listed``: at most ``BLOCKS`` rows of four words."""
-    block, bits = _bits(F.col("listed"))
-    return listed.select(block.alias("block"), *(b.alias(f"w{i}") for i, b in enumerate(bits))).groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(4)))
-
-
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked: DataFrame, url_col: str = "url") -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every row.
 
     ``blocked`` has one column of URLs, in any spelling.  Columns of those four names are replaced.
     """
-    listed = stored(blocked.select(canonical_url(F.col(blocked.columns[0])).alias("listed")).where("listed <> ''").distinct(), "listed-urls")
+    listed = stored(blocked.select(canonical_url(F.col(blocked.columns[0])).alias("canonical")).where("canonical <> ''").distinct(), "listed-urls")
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     url = F.col(f"`{url_col}`")
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), url_host(url).alias("host"), url_path(url).alias("path"), canonical_url(url).alias("canonical"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumn("rule", rule).withColumn("verdict", verdict)
-    block, bits = _bits(F.col("canonical"))
-    may = F.col("verdict").isNull() & F.col("w0").isNotNull()
-    for i, bit in enumerate(bits):
-        may = may & (F.col(f"w{i}").bitwiseAND(bit) != 0)
-    seen = rows.withColumn("block", block).join(F.broadcast(bloom_filter(listed)), "block", "left").withColumn("may", F.coalesce(may, F.lit(False)))
-    exact = seen.where("may").join(listed, F.col("canonical") == F.col("listed"), "left").withColumn("verdict", F.when(F.col("listed").isNotNull(), "block").otherwise("allow"))
-    clear = seen.where("NOT may").withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
+    undecided = join_few(rows.where("verdict IS NULL"), listed.withColumn("found", F.lit(True)), "canonical")
+    undecided = undecided.withColumn("verdict", F.when(F.col("found"), "block").otherwise("allow"))
     names = ["host", "path", "rule", "verdict"]
-    return exact.select("row.*", *names).unionByName(clear.select("row.*", *names))
+    return undecided.select("row.*", *names).unionByName(rows.where("verdict IS NOT NULL").select("row.*", *names))
