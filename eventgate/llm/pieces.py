@@ -208,7 +208,7 @@ def decode_documents(docs: DataFrame, model_file: str, into: str = "decoded") ->
     """Adds the text that ``token_ids`` stand for."""
     @F.pandas_udf(T.StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([load(model_file).library.decode(x.tolist()) for x in ids], dtype=object)
+        return pd.Series([load(model_file).library.decode(np.asarray(x).tolist()) for x in ids], dtype=object)
 
     return docs.withColumn(into, decode("token_ids"))
 
