@@ -16,9 +16,9 @@ SECONDS_PER_DAY = 86400
 MICROS_PER_DAY = 86400 * 1000000
 
 # A calendar date written exactly as YYYY-MM-DD with ASCII digits.
-ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 # A timestamp string: date, 'T' or space, hh:mm:ss, optional fraction, optional Z or offset.
-ISO_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
 
 
 def strict_iso_date(s: Column) -> Column:
@@ -85,5 +85,5 @@ def iso_timestamp(s: Column) -> Column:
     """
     shaped = s.rlike(ISO_TIMESTAMP) & ~s.startswith("0000")
     trimmed = F.regexp_replace(s, "(\\.[0-9]{6})[0-9]+", "$1")
-    zoned = F.when(trimmed.rlike("(Z|[+-][0-9]{2}:[0-9]{2})$"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    zoned = F.when(trimmed.rlike("(Z|[+-][0-9]{2}:[0-9]{2})\\z"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     return F.when(shaped, zoned.try_cast("timestamp"))

@@ -8,6 +8,8 @@ literal is checked in the text itself.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,9 +65,14 @@ def member_path(name: str) -> str:
     raise ValueError(f"member name {name!r} holds both quote characters")
 
 
-def _java_quote(s: str) -> str:
-    """Quote a string for a Java regular expression."""
-    return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def numbers_as_strings(text: Column) -> Column:
+    """Valid JSON text with every number turned into a string that holds its exact spelling.
+
+    Strings and numbers are both closed in U+0001, which JSON text can't hold; around
+    strings the two marks then meet and go, around numbers they become quotes.
+    """
+    marked = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
 class Member:
@@ -114,12 +121,9 @@ class Member:
 
     def _written_as_integer(self) -> Column:
         # Variant stores integers beyond 64 bits as DECIMAL(p,0) or DOUBLE, the same types
-        # that "1.0" or "1e3" get.  For those kinds only, look at the literal in the text.
-        pattern = (
-            "(^|[{,])" + JSON_WS + '"' + _java_quote(self.name) + '"' + JSON_WS + ":"
-            + JSON_WS + "-?[0-9]+" + JSON_WS + "[,}]"
-        )
-        return self.text.rlike(pattern)
+        # that "1.0" or "1e3" get.  For those kinds only, read the number as it was written.
+        literal = F.try_variant_get(F.try_parse_json(numbers_as_strings(self.text)), member_path(self.name), "string")
+        return F.coalesce(literal.rlike("^-?[0-9]+\\z"), F.lit(False))
 
     @property
     def is_integer_literal(self) -> Column:
@@ -151,7 +155,13 @@ class Member:
         """The number as decimal(38,18), NULL when it does not fit (or is not a number)."""
         if self._decimal is not None:
             return self._decimal
-        return F.when(self.is_number, F.try_variant_get(self.value, "$", "decimal(38,18)"))
+        plain = F.try_variant_get(self.value, "$", "decimal(38,18)")
+        # Digits after the 18th are cut towards minus infinity, never rounded up.
+        written = self.as_string()
+        cut = F.regexp_extract(written, r"^-?[0-9]+\.[0-9]{18}", 0).try_cast("decimal(30,18)")
+        below = F.when(written.rlike(r"^-[0-9]+\.[0-9]{18}[0-9]*[1-9]"), F.lit(Decimal(1).scaleb(-18)).cast("decimal(18,18)")).otherwise(F.lit(Decimal(0)).cast("decimal(18,18)"))
+        long = self.kind.startswith("DECIMAL") & written.rlike(r"\.[0-9]{19}")
+        return F.when(self.is_number, F.when(long, (cut - below).cast("decimal(38,18)")).otherwise(plain))
 
     def json_text(self) -> Column:
         """The member rendered as JSON (normalised, not as written)."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans.catalogue import Plan, ingested_keys, plan_catalogue, subscription_names
 from ..plans.ingest import Ingested, ingest
 from ..schema import Schema
-from ..session import configure, new_run_folder, table_path
+from ..session import configure, new_run_folder, path_kind, table_path
 from ..sources.messages import (
     read_archive_lines, read_catalogue, read_messages, read_subscriptions, load_catalogue,
 )
@@ -29,7 +29,12 @@ class Tables:
         return read_messages(self.spark, self.path("messages"), subscription)
 
     def message_stream(self, subscription: str | None = None, **options) -> DataFrame:
-        """The messages table as a stream: the folder, restricted to the table's files."""
+        """The messages table as a stream, with part files that land in it later.
+
+        A table that is one file is streamed from the folder around it.
+        """
+        if path_kind(self.spark, self.path("messages")) == "folder":
+            return read_messages(self.spark, self.path("messages"), subscription, streaming=True, **options)
         return read_messages(
             self.spark, self.folder, subscription, streaming=True, pathGlobFilter="messages.parquet", **options
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import Schema
+from ..session import new_run_folder
 from ..sinks.tables import append_rejects
 from .ingest import Ingested, ingest
 
@@ -70,21 +71,15 @@ def committed_days(spark: SparkSession, ledger: str) -> set:
         raise
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def stage_by_day(spark: SparkSession, lines: DataFrame, schema: Schema, staging: str, done: set) -> DataFrame:
+    """The key's lines of all days but ``done``, written once by day folder and read back.
 
-
-def stage_by_day(spark: SparkSession, lines: DataFrame, schema: Schema, staging: str) -> DataFrame:
-    """The key's lines written once, partitioned by day folder, and read back.
-
-    Later per-day jobs then read one partition each instead of scanning every line
-    again.  The staging table is written by one job; its ``_SUCCESS`` marker tells a
-    resumed run that it is complete.
+    Later per-day jobs then read one partition each instead of scanning every line again.
     """
-    if not _exists(spark, f"{staging}/_SUCCESS"):
-        own = lines.where(archive_key(F.col("path")) == F.lit(schema.key)).withColumn("dt", archive_day(F.col("path")))
-        own.write.mode("overwrite").partitionBy("dt").parquet(staging)
+    own = lines.where(archive_key(F.col("path")) == F.lit(schema.key)).withColumn("dt", archive_day(F.col("path")))
+    if done:
+        own = own.where(F.col("dt").isNull() | ~F.col("dt").isin(*done))
+    own.write.partitionBy("dt").parquet(staging)
     staged = T.StructType(list(lines.schema.fields) + [T.StructField("dt", T.DateType(), True)])
     return spark.read.schema(staged).parquet(staging)
 
@@ -102,21 +97,20 @@ def backfill_days(
     """Backfill ``schema``'s day folders one at a time, in ascending date order.
 
     Each day is written whole into ``<target>/dt=<day>`` with dynamic partition
-    overwrite, then recorded in ``<target>/_committed_days``.  A run skips recorded
-    days, so after a stop it resumes at the first uncommitted day; a day written but
+    overwrite, then recorded in ``<target>/_committed_days``.  A run takes the days from its input and skips recorded
+    ones, so after a stop it resumes at the first uncommitted day; a day written but
     not yet recorded is simply rewritten whole.  ``stop_after`` ends the run after that
     many newly committed days.  Returns the days committed by this run.
     """
     base = target.rstrip("/")
     ledger = f"{base}/_committed_days"
-    own = stage_by_day(spark, lines, schema, f"{base}/_staged_lines")
+    own = stage_by_day(spark, lines, schema, new_run_folder(spark, "staged-lines"), committed_days(spark, ledger))
     # The work list: one entry per day folder (a calendar's worth, not data).
-    days = sorted(r["dt"] for r in own.select("dt").distinct().collect() if r["dt"] is not None)
-    done = committed_days(spark, ledger)
+    found = [r["dt"] for r in own.select("dt").distinct().collect()]
+    if None in found:
+        raise ValueError(f"{schema.key}: some lines have no valid dt=YYYY-MM-DD folder in their path")
     ran = []
-    for day in days:
-        if day in done:
-            continue
+    for day in sorted(found):
         if stop_after is not None and len(ran) >= stop_after:
             break
         ing = ingest(own.where(F.col("dt") == F.lit(day)), schema, tz=tz, text="line",

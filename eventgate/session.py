@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def shared_root(spark: SparkSession) -> str:
     if d:
         return d
     master = spark.sparkContext.master
-    if master.startswith("local"):
+    if re.fullmatch(r"local(\[[^\]]*\])?", master):
         d = tempfile.mkdtemp(prefix="eventgate-")
         spark.sparkContext.setCheckpointDir(d)
         return spark.sparkContext.getCheckpointDir() or d
@@ -64,6 +65,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder`` or ``file``, in any store that Spark can read; None if there is nothing."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    return "folder" if fs.getFileStatus(p).isDirectory() else "file"
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Location of a table in a folder of Parquet tables (``<dir>/<name>.parquet``)."""
     return os.path.join(sf_dir, f"{name}.parquet")

@@ -81,9 +81,14 @@ def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
 
     Only the rows of ``df`` in that partition are written.  Dynamic partition
     overwrite replaces just the partitions the job writes, so re-running the same job
-    gives the same table, and a failed job leaves the old partition in place.
+    gives the same table, and a failed job leaves the old partition in place.  Without any
+    rows for the partition, its old rows go too.
     """
     only = df.where(F.col(column) == F.lit(value))
+    if only.isEmpty():
+        # A dynamic overwrite leaves partitions without new rows as they are.
+        only.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+        return
     (
         only.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -46,21 +46,9 @@ SUBSCRIPTION_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a batch input over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    Few large row groups (or one small file) leave most cores idle on a CPU-bound
-    parse.  Only then are rows hash-partitioned on ``keys`` (deterministic, so a
-    retried task gets the same rows).  Inputs that already have enough partitions,
-    as any large input has, are left untouched: no shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    cols = [F.col(k) for k in keys if k in df.columns] or [F.col(c) for c in df.columns[:3]]
-    return df.repartition(want, F.xxhash64(*cols))
+def spread(df: DataFrame, partitions: int, keys: tuple[str, ...]) -> DataFrame:
+    """Deal the rows out to ``partitions`` tasks by a hash of ``keys``, so a retried task gets the same rows."""
+    return df.repartition(partitions, F.xxhash64(*keys))
 
 
 def read_messages(
@@ -72,16 +60,15 @@ def read_messages(
     fmt: str = "parquet",
     columns: list[str] | None = None,
     max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
+    partitions: int | None = None,
     **options,
 ) -> DataFrame:
     """Landed messages with a declared schema, as a batch or as a stream.
 
     ``subscription`` keeps one subscription's rows; the filter reaches the Parquet scan.
     Payload bytes are never touched.  A stream picks up files landing in ``path``
-    later; ``max_files_per_trigger`` bounds each micro-batch.  A batch read that yields
-    fewer partitions than ``min_partitions`` (default: the default parallelism) is
-    spread over that many tasks (see ``spread``).
+    later; ``max_files_per_trigger`` bounds each micro-batch.  ``partitions`` shuffles a
+    batch over that many tasks, which helps where one file would keep most cores idle.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
@@ -92,16 +79,15 @@ def read_messages(
         df = df.where(F.col("subscription") == F.lit(subscription))
     if columns is not None:
         df = df.select(*columns)
-    if not streaming:
-        df = spread(df, min_partitions, ("message_id", "received_at", "subscription"))
+    if partitions and not streaming:
+        df = spread(df, partitions, ("message_id", "received_at", "subscription"))
     return df
 
 
 def read_archive_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
     """Lines of exported JSON-lines files as ``(path, line_no, line)`` rows."""
     reader = spark.readStream if streaming else spark.read
-    df = reader.schema(ARCHIVE_SCHEMA).parquet(path)
-    return df if streaming else spread(df, None, ("path", "line_no"))
+    return reader.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
@@ -134,19 +120,13 @@ def read_subscriptions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUBSCRIPTION_SCHEMA).parquet(path)
 
 
-# A catalogue describes schemas, not data: its size is the number of event types.
-MAX_CATALOGUE_KEYS = 100_000
-
-
 def load_catalogue(catalogue: DataFrame) -> dict[str, Schema]:
     """The catalogue as ``{schema_key: Schema}`` on the driver, to build the plans from.
 
     Column expressions depend on each schema's fields, so the (small) catalogue is
-    read to the driver.  Its size is checked first.
+    read to the driver; it has one row for each type of event.
     """
-    rows = catalogue.select("schema_key", "fields").limit(MAX_CATALOGUE_KEYS + 1).collect()
-    if len(rows) > MAX_CATALOGUE_KEYS:
-        raise ValueError(f"catalogue has more than {MAX_CATALOGUE_KEYS} keys; that is not a catalogue")
+    rows = catalogue.select("schema_key", "fields").collect()
     out: dict[str, Schema] = {}
     for row in rows:
         out[row["schema_key"]] = Schema.of(row["schema_key"], row["fields"] or [])

@@ -96,4 +96,12 @@ CASES = [
     (51, message({"column_1": "NaN"}), "malformed_json"),
     # An integer version beyond 64 bits passes the version rule but cannot be stored.
     (52, message({"event_version": "99999999999999999999"}), "type_mismatch"),
+    # A number's spelling counts where it stands, not in nested or earlier members of that name.
+    (53, message({"event_timestamp": "1614600000.0"}, extra={"context": '{"event_timestamp": 1614600000}'}), None),
+    (54, message({"event_timestamp": "1614600000.0"}, first='"event_timestamp": 1614600000'), None),
+    (55, message({"event_version": "1.0"}, extra={"context": '{"event_version": 1}'}), "bad_version"),
+    (56, message({"event_version": "1.0"}, first='"event_version":1'), "bad_version"),
+    # Instants are never rounded up over midnight.
+    (57, message({"event_timestamp": "1614556799.9999999999999999999", "date": '"2021-02-28"'}), None),
+    (58, message({"column_2": '"2021-03-01T12:00:00Z\\n"'}), "type_mismatch"),
 ]

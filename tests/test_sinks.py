@@ -80,3 +80,24 @@ def test_backfill_resumes_at_first_uncommitted_day(spark, data_dir, scratch):
     assert sorted(first + rest) == first + rest
     got = _rows(read_backfill(spark, target, schema))
     assert got == _rows(ingest_archive(lines, schema).accepted)
+
+
+def test_backfill_takes_days_that_arrive_between_runs(spark, data_dir, scratch):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    schema = tables.schema("sale_complete_v1")
+    lines = tables.archive_lines()
+    days = sorted(r[0] for r in lines.where("path LIKE '%/sale_complete_v1/%'").select(F.regexp_extract("path", "dt=([0-9-]+)", 1)).distinct().collect())
+    early = lines.where(F.regexp_extract("path", "dt=([0-9-]+)", 1) < days[len(days) // 2])
+    target = f"{scratch}/late"
+    first = backfill_days(spark, early, schema, target)
+    rest = backfill_days(spark, lines, schema, target)
+    assert first and rest and max(first) < min(rest)
+    assert _rows(read_backfill(spark, target, schema)) == _rows(ingest_archive(lines, schema).accepted)
+
+
+def test_replacing_a_partition_with_nothing_empties_it(spark, scratch):
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "n int, part string")
+    target = f"{scratch}/replaced"
+    rows.write.partitionBy("part").parquet(target)
+    replace_partition(rows.where("n = 1"), target, "part", "y")
+    assert _rows(spark.read.parquet(target)) == [(1, "x")]

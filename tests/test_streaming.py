@@ -73,3 +73,13 @@ def test_rejects_stream_reports_live_counts(spark, data_dir, scratch):
     batch = ingest(read_messages(spark, f"{scratch}/landing", schema.default_subscription), schema)
     want = {r["reason"]: r["count"] for r in batch.rejected.groupBy("reason").count().collect()}
     assert {k: v for k, v in metrics.items() if v} == want
+
+
+def test_table_of_many_files_streams_all_its_rows(spark, data_dir, scratch):
+    batch = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    folder = f"{scratch}/tables"
+    batch.messages().repartition(3).write.parquet(f"{folder}/messages.parquet")
+    name = "many_files"
+    query = Tables(spark, folder).message_stream().writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table(name).count() == batch.messages().count()
