@@ -10,7 +10,8 @@ or more.  The result is the connected component of every document.
 3. The token-group matrix holds, for each group, the union of its documents' tokens.
    Shingles are ranked, rare ones first.  Linked documents share ``OVERLAP`` of their
    first ``n / 4 + OVERLAP`` tokens, so only those are stored, and two groups that
-   share fewer can't have a link between them.
+   share fewer can't have a link between them.  Nor can they if the first token they
+   share comes so late that too little is left.
 4. Groups that pass this bound are opened, and their documents are compared exactly.
 
 No link is lost: every step but the first comparison only leaves out pairs that can't be
@@ -22,11 +23,12 @@ without an id have no component.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +41,11 @@ SHINGLE = 5
 SIMILAR = 75  # per cent
 OVERLAP = 3
 KEYS = 4
-CELLS = 1 << 22
+CELLS = 1 << 21
+FAN_IN = 32
+SAMPLE = 6
+BLOCK = 128
+RARE = 1 << 56  # tokens below this have rank 0
 #: Unrelated factors, so that the order of the words in a shingle counts.
 _STEPS, _SEEDS = np.split(mix(np.arange(1, SHINGLE + KEYS + 1, dtype="uint64")) | np.uint64(1), [SHINGLE])
 
@@ -60,8 +66,8 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(CELLS)).astype("int64")
 
 
-def _common_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cells of one task that hold clearly more shingles than most."""
+def _count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles of one task fall in each cell."""
     counts = np.zeros(CELLS, dtype="int64")
     for batch in batches:
         group, size = [], 0
@@ -73,16 +79,35 @@ def _common_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 group, size = [], 0
         if group:
             counts += np.bincount(_cell(np.concatenate(group)), minlength=CELLS)
-    common = np.flatnonzero(counts >= 6 + 4 * counts.mean())
-    yield pd.DataFrame({"cell": common, "n": counts[common]})
+    yield pd.DataFrame({"counts": [zlib.compress(counts.tobytes(), 1)]})
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), "int64")
+
+
+def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(CELLS, dtype="int64")
+    for batch in batches:
+        for counts in batch["counts"]:
+            total += _unpacked(counts)
+    yield pd.DataFrame({"counts": [zlib.compress(total.tobytes(), 1)]})
 
 
 def shingle_ranks(docs: DataFrame) -> np.ndarray:
-    """For each cell of the sketch 0, or how common its shingles are as a power of two."""
-    found = docs.select("text").mapInPandas(_common_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    ranks = np.zeros(CELLS, dtype="uint8")
-    ranks[found["cell"]] = np.log2(found["n"])
-    return ranks
+    """For each cell of the sketch, by how much its count stands out.
+
+    Tasks' sketches are added in a tree, ``FAN_IN`` at a time.  Rare shingles make every
+    cell's count about the same, up to a few times its root; such cells have rank 0.
+    """
+    sketch = docs.select("text").mapInPandas(_count_cells, "counts binary")
+    parts = sketch.rdd.getNumPartitions()
+    while parts > FAN_IN:
+        parts = -(-parts // FAN_IN)
+        sketch = sketch.repartition(parts).mapInPandas(_add_counts, "counts binary")
+    total = sum((_unpacked(r["counts"]) for r in sketch.repartition(1).mapInPandas(_add_counts, "counts binary").collect()), np.zeros(CELLS, dtype="int64"))
+    usual = np.median(total)
+    return np.clip(np.log2(np.maximum((total - usual) / (4 * np.sqrt(usual) + 4), 0.5)) + 1, 0, 60).astype("uint8")
 
 
 def tokens(texts: pd.Series, ranks: np.ndarray) -> Iterator[np.ndarray]:
@@ -102,10 +127,11 @@ def _features(docs: DataFrame, ranks) -> DataFrame:
                 n = len(found)
                 first = n - -(-SIMILAR * n // 100) + OVERLAP
                 keys = [int(mix(found.view("uint64") ^ seed).min().view("int64")) for seed in _SEEDS] if n else []
-                rows.append((n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys, found[:first]))
-            yield pd.DataFrame(rows, columns=["n", "digest", "keys", "first"]).assign(id=batch["id"])
+                rare = np.searchsorted(found, RARE) / max(n, 1)
+                rows.append((n, rare, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys, found[:first]))
+            yield pd.DataFrame(rows, columns=["n", "rare", "digest", "keys", "first"]).assign(id=batch["id"])
 
-    return docs.mapInPandas(describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
+    return docs.mapInPandas(describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("rare", T.DoubleType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
                                                     T.StructField("first", T.ArrayType(T.LongType())), T.StructField("id", docs.schema["id"].dataType)]))
 
 
@@ -113,6 +139,14 @@ def _may_be_similar(n: str, m: str):
     return (F.col(n) * 100 >= F.col(m) * SIMILAR) & (F.col(m) * 100 >= F.col(n) * SIMILAR)
 
 
+def _enough_left(rest: str, other_rest: str):
+    """Whether two sets can be similar that share at most these parts of themselves.
+
+    A set shares nothing before its first token that any other group has.
+    """
+    return 100 / (1 / F.col(rest) + 1 / F.col(other_rest) - 1) >= SIMILAR - 1e-6
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks) -> DataFrame:
     """The pairs ``a, b`` of documents whose similarity is high enough, checked on all their shingles."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,30 +169,112 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks) -> DataFrame:
 
 
 def _family_pairs(nodes: DataFrame) -> DataFrame:
-    """Every document with the first one of each minimum hash that it has."""
-    keys = nodes.select("id", "n", F.posexplode("keys").alias("nth", "key"))
-    first = keys.groupBy("nth", "key").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
+    """Every document with the first one of each minimum hash that it has.
+
+    For every other hash the first is the document with the fewest rare shingles: in a
+    large family of copies that is the one with the fewest changes, near to most others.
+    """
+    keys = nodes.select("id", "n", "rare", F.posexplode("keys").alias("nth", "key"))
+    order = F.when(F.col("nth") % 2 == 0, F.col("rare")).alias("order")
+    first = keys.groupBy("nth", "key").agg(F.min(F.struct(order, "id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
     joined = keys.join(first.select("nth", "key", F.col("first.id").alias("b"), F.col("first.n").alias("m")), ["nth", "key"])
     return joined.where((F.col("id") != F.col("b")) & _may_be_similar("n", "m")).select(F.col("id").alias("a"), "b").distinct()
 
 
-def _open_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that the token-group matrix lets through."""
+def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of groups that the token-group matrix lets through, and the documents in them."""
     placed = join_few(nodes.select("id", "n", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
-    matrix = placed.select("grp", F.explode("first").alias("token"))
+    rest = (F.col("n") - F.col("nth")) / F.col("n")
+    matrix = placed.select("id", "grp", "n", F.posexplode("first").alias("nth", "token")).select("id", "grp", "token", rest.alias("rest"))
     shared = stored(matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token"), "shared-tokens")
-    cells = stored(flag_possible(matrix, "token", shared).where("_may").select("token", "grp").distinct(), "token-groups")
-    least = F.ceil(F.min("n") * SIMILAR / 100)
-    other = cells.withColumnRenamed("grp", "other")
-    passed = cells.join(other, "token").where("grp < other").groupBy("grp", "other").agg(F.count("*").alias("overlap"))
-    needs = placed.groupBy("grp").agg(F.least(F.lit(OVERLAP), least).alias("need"))
+    entries = stored(flag_possible(matrix, "token", shared).where("_may").drop("_may"), "token-entries")
+    cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest")), "token-groups")
+    other = cells.select("token", F.col("grp").alias("other"), F.col("rest").alias("other_rest"))
+    met = cells.join(other, "token").where("grp < other").groupBy("grp", "other").agg(
+        F.count("*").alias("overlap"), F.max("rest").alias("rest"), F.max("other_rest").alias("other_rest"))
+    needs = placed.groupBy("grp").agg(F.ceil(F.min("n") * SIMILAR / 100).alias("need"))
     small = stored(needs.where(F.col("need") < OVERLAP), "small-groups")
-    passed = passed.join(small, "grp", "left").where(F.col("overlap") >= F.coalesce("need", F.lit(OVERLAP))).select("grp", "other")
-    passed = stored(passed, "open-groups")
-    members = stored(join_few(placed.select("id", "n", "grp"), passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct(), "grp", "inner"), "open-members")
-    left = members.select("grp", F.col("id").alias("a"), "n")
-    right = members.select(F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"))
-    return passed.join(left, "grp").join(right, "other").where(_may_be_similar("n", "m")).select("a", "b")
+    passed = met.where(_enough_left("rest", "other_rest")).join(small, "grp", "left").where(F.col("overlap") >= F.coalesce("need", F.lit(OVERLAP)))
+    passed = stored(passed.select("grp", "other"), "open-groups")
+    opened = passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct()
+    most = entries.groupBy("id", "grp").agg(F.max("rest").alias("rest"))
+    members = stored(join_few(most, opened, "grp", "inner").join(placed.select("id", "n"), "id"), "open-members")
+    return passed, members
+
+
+def _pairs_between(passed: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of documents from both groups of each pair that aren't in one component already."""
+    left = members.select("grp", F.col("id").alias("a"), "n", "rest", "component")
+    right = members.select(F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("rest").alias("other_rest"), F.col("component").alias("other_component"))
+    possible = _may_be_similar("n", "m") & _enough_left("rest", "other_rest") & (F.col("component") != F.col("other_component"))
+    return passed.join(left, "grp").join(right, (right["other"] == passed["other"]) & possible).select("a", "b")
+
+
+def _links_between(passed: DataFrame, members: DataFrame, family: DataFrame, rows: DataFrame, ranks) -> DataFrame:
+    """Links between opened groups, enough to connect all that belong together.
+
+    First a few documents of each group are compared.  That joins most groups with links
+    between them; only pairs that are still apart are compared in full.
+    """
+    nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("id"), "id"))
+    few = members.withColumn("nth", nth).where(F.col("nth") <= SAMPLE).drop("nth").withColumn("component", F.col("grp"))
+    first = stored(similar_pairs(stored(_pairs_between(passed, few), "sampled-pairs"), rows, ranks), "sampled-links")
+    now = join_few(members, connected(family.unionByName(first)), "id").withColumn("component", F.coalesce("component", "id"))
+    now = stored(now, "open-members")
+    large = stored(now.groupBy("grp").agg(F.count("*").alias("size"), F.min("component").alias("component")).where(F.col("size") > SAMPLE), "large-groups")
+    sides = passed.join(large.select("grp", F.lit(True).alias("large")), "grp", "left").join(
+        large.select(F.col("grp").alias("other"), F.lit(True).alias("other_large")), "other", "left")
+    pairs = _pairs_between(sides.where("large IS NULL AND other_large IS NULL").select("grp", "other"), now)
+    asked = sides.where("large OR other_large").select(
+        F.when(F.col("large"), F.col("other")).otherwise(F.col("grp")).alias("grp"), F.when(F.col("large"), F.col("grp")).otherwise(F.col("other")).alias("to"))
+    return first.unionByName(similar_pairs(stored(pairs, "open-pairs"), rows, ranks)).unionByName(_links_to_large(asked, large, now, rows, ranks))
+
+
+def _first_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For every query of a block its first similar document in a block of the large group."""
+    for batch in batches:
+        found = []
+        for queries, documents in zip(batch["queries"], batch["documents"]):
+            sets = [np.asarray(d["tokens"]) for d in documents]
+            sizes = np.array([len(x) for x in sets])
+            everything, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            for query in queries:
+                asked = np.asarray(query["tokens"])
+                at = np.minimum(np.searchsorted(asked, everything), len(asked) - 1)
+                both = np.bincount(owner[asked[at] == everything], minlength=len(sets))
+                links = np.flatnonzero(100 * both >= SIMILAR * (len(asked) + sizes - both))
+                if len(links):
+                    found.append((query["id"], documents[links[0]]["id"]))
+        yield pd.DataFrame(found, columns=["a", "b"])
+
+
+def _links_to_large(asked: DataFrame, large: DataFrame, members: DataFrame, rows: DataFrame, ranks) -> DataFrame:
+    """Links from documents of ``grp`` to the large group ``to``, if its token union holds enough of their shingles.
+
+    Both sides meet in blocks.  The large group is connected already, so one link for each
+    query and block is enough.
+    """
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "tokens": list(tokens(batch["text"], ranks.value))})
+
+    def blocks(sets: DataFrame, name: str) -> DataFrame:
+        counted = sets.groupBy("to").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        placed = sets.join(counted, "to").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        return placed.groupBy("to", "block").agg(F.collect_list(F.struct("id", "tokens")).alias(name)).drop("block")
+
+    homes = large.select(F.col("grp").alias("to"), F.col("component").alias("home"))
+    queries = stored(asked.join(homes, "to").join(members, "grp").where("component <> home").select("id", "n", "to"), "group-queries")
+    inside = stored(queries.select("to").distinct().join(members.withColumnRenamed("grp", "to"), "to").select("to", "id"), "group-members")
+    needed = stored(queries.select("id").unionByName(inside.select("id")).distinct(), "group-documents")
+    sets = stored(join_few(rows, needed, "id", "inner").mapInPandas(listed, T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))])), "group-sets")
+    union = sets.join(inside, "id").select("to", F.explode("tokens").alias("token")).distinct()
+    held = sets.join(queries, "id").select("id", "n", "to", F.explode("tokens").alias("token")).join(union, ["to", "token"])
+    let_in = held.groupBy("id", "to", "n").agg(F.count("*").alias("overlap")).where(F.col("overlap") * 100 >= F.col("n") * SIMILAR)
+    left = blocks(sets.join(stored(let_in.select("id", "to"), "group-hits"), "id"), "queries")
+    kind = rows.schema["id"].dataType
+    return left.join(blocks(sets.join(inside, "id"), "documents"), "to").mapInPandas(
+        _first_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -172,7 +288,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     dropped = copies.select(F.col("a").alias("id"), F.lit(True).alias("copy")).distinct()
     nodes = join_few(known.drop("digest"), dropped, "id").where("copy IS NULL").drop("copy")
     family = stored(similar_pairs(stored(_family_pairs(nodes), "family-pairs"), rows, ranks), "family-links")
-    across = similar_pairs(stored(_open_groups(nodes, connected(family)), "open-pairs"), rows, ranks)
+    across = _links_between(*_open_groups(nodes, connected(family)), family, rows, ranks)
     groups = connected(copies.unionByName(family).unionByName(across))
     return features.select("id", "n").join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
