@@ -193,7 +193,10 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", g
     """Adds ``token_ids`` to every document.  Texts of more than ``giant`` characters are split."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(load(model_file).library.encode(texts.fillna("").tolist(), num_threads=1), dtype=object)
+        found, library = [], load(model_file).library
+        for text in texts.fillna(""):  # one text at a time: lists of Python integers are large
+            found.append(np.array(library.encode(text), dtype="int32"))
+        return pd.Series(found, dtype=object)
 
     docs = docs.drop("token_ids")
     text = F.col(text_col)
