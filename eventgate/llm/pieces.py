@@ -193,11 +193,12 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", g
     """Adds ``token_ids`` to every document.  Texts of more than ``giant`` characters are split."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
-        found, library = [], load(model_file).library
-        for text in texts.fillna(""):  # one text at a time: lists of Python integers are large
-            found.append(np.array(library.encode(text), dtype="int32"))
-        return pd.Series(found, dtype=object)
+        texts, found, library = texts.fillna(""), {}, load(model_file).library
+        for text in texts.unique():  # one text at a time: lists of Python integers are large
+            found[text] = np.array(library.encode(text), dtype="int32")
+        return pd.Series([found[text] for text in texts], dtype=object)
 
+    encode = encode.asNondeterministic()  # else Spark encodes again for every later use of the ids
     docs = docs.drop("token_ids")
     text = F.col(text_col)
     large = F.coalesce(F.char_length(text) > giant, F.lit(False))
