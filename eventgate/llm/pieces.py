@@ -185,7 +185,8 @@ def encode_giants(texts: DataFrame, model_file: str, chunk: int = CHUNK) -> Data
     parts = stored(cut.repartition(tasks, "digest", "n"), "piece-chunks")
     matrices = parts.mapInPandas(lambda it: _transfers(it, model_file), "digest string, n int, ends int, weights binary")
     states = matrices.groupBy("digest").applyInPandas(_scan, "digest string, n int, came int, went int")
-    ids = parts.join(states, ["digest", "n"]).mapInPandas(lambda it: _traces(it, model_file), "digest string, n int, ids array<int>")
+    # Chunks are small but take long, so they are dealt to all tasks whatever their bytes.
+    ids = parts.join(states, ["digest", "n"]).repartition(tasks, "digest", "n").mapInPandas(lambda it: _traces(it, model_file), "digest string, n int, ids array<int>")
     return ids.groupBy("digest").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda x: x["ids"])).alias("token_ids"))
 
 
