@@ -29,8 +29,9 @@ def backfill_archive_sale_complete_v1(spark: SparkSession, folder: str) -> DataF
 
 
 def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every exported file into one table per key and a rejects table; count per day folder."""
     t = Tables(spark, folder)
-    return BF.backfill_counts(t.archive_lines(), t.schemas)
+    return BF.backfill_archive(spark, t.archive_lines(), t.schemas, t.run_folder("backfill-archive"))
 
 
 def backfill_days_resumable(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..schema import Schema
 from ..session import new_run_folder
-from ..sinks.tables import append_rejects
+from ..sinks.tables import append_rejects, append_table
 from .ingest import Ingested, ingest
 
 ARCHIVE_KEY = "(^|/)archive/([^/]+)/"
@@ -36,23 +36,34 @@ def ingest_archive(lines: DataFrame, schema: Schema, *, tz: str = "UTC") -> Inge
     return ingest(own, schema, tz=tz, text="line", keep=("path", "line_no"), reject_keep=("path", "line_no"))
 
 
-def backfill_counts(lines: DataFrame, schemas: dict[str, Schema], *, tz: str = "UTC") -> DataFrame:
-    """Per (schema_key, dt): lines, accepted and rejected.
+def backfill_archive(spark: SparkSession, lines: DataFrame, schemas: dict[str, Schema], root: str, *, tz: str = "UTC") -> DataFrame:
+    """Ingest all exported files into ``<root>/<key>`` and ``<root>/rejects``.
 
-    Lines under a folder that names no valid catalogue key are all rejected.
+    Returns lines, accepted and rejected per (schema_key, dt), counted in the written
+    tables.  Lines under a folder that names no valid catalogue key are all rejected,
+    with the reason ``unknown_key``.
     """
     valid = [s for s in schemas.values() if s.problem() is None]
-    keyed = lines.withColumn("schema_key", archive_key(F.col("path"))).withColumn("dt", archive_day(F.col("path")))
+    keys = {r[0] for r in lines.select(archive_key(F.col("path"))).distinct().collect()}  # one per folder
+    rejects = f"{root.rstrip('/')}/rejects"
     parts = []
-    for s in valid:
-        g = ingest_archive(keyed, s, tz=tz).gated
-        parts.append(g.select("schema_key", "dt", F.col("reason").isNull().alias("ok")))
-    others = keyed.where(~F.col("schema_key").isin(*[s.key for s in valid])) if valid else keyed
-    parts.append(others.select("schema_key", "dt", F.lit(False).alias("ok")))
-    allrows = parts[0]
+    for s in (s for s in valid if s.key in keys):
+        ing = ingest_archive(lines, s, tz=tz)
+        append_table(ing.accepted, f"{root.rstrip('/')}/{s.key}")
+        append_rejects(ing.rejected, rejects, s.key)
+        parts.append(read_backfill(spark, f"{root.rstrip('/')}/{s.key}", s, by_day_folder=False).select("path", F.lit(True).alias("ok")))
+    for key in sorted(keys - {s.key for s in valid}):
+        unknown = lines.where(archive_key(F.col("path")) == F.lit(key)).select(
+            "path", "line_no", F.lit(key).alias("schema_key"), F.lit("unknown_key").alias("reason"), F.lit(key).alias("detail"), "line")
+        append_rejects(unknown, rejects, key)
+    if not keys:
+        parts.append(lines.select("path", F.lit(True).alias("ok")))
+    else:
+        parts.append(spark.read.schema("path string").parquet(rejects).select("path", F.lit(False).alias("ok")))
+    judged = parts[0]
     for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    return allrows.groupBy("schema_key", "dt").agg(
+        judged = judged.unionByName(p)
+    return judged.groupBy(archive_key(F.col("path")).alias("schema_key"), archive_day(F.col("path")).alias("dt")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("ok"), True)).alias("n_accepted"),
         F.count(F.when(~F.col("ok"), True)).alias("n_rejected"),

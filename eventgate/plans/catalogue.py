@@ -83,6 +83,15 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
+class IngestionError(Exception):
+    """Some keys could not be ingested: ``failed`` has their errors, ``report`` every key's counts."""
+
+    def __init__(self, failed: dict[str, Exception], report: DataFrame):
+        super().__init__("; ".join(f"{key}: {error}" for key, error in failed.items()))
+        self.failed = failed
+        self.report = report
+
+
 @dataclass
 class Plan:
     """What ``ingest_catalogue`` will do for one key."""
@@ -131,8 +140,9 @@ def ingest_catalogue(
 
     ``messages_for(subscription)`` returns that subscription's messages.  Rejects of
     all keys go to ``<root>/rejects``.  Each key runs as its own pair of Spark jobs, in
-    a thread pool, so keys run concurrently and a failure names its key.  Counts are
-    collected with ``observe`` while writing, so nothing is read twice.  Returns one
+    a thread pool, so keys run concurrently.  If some fail, the others still finish; then
+    one ``IngestionError`` names those that failed and holds the report on all keys.  Counts
+    are collected with ``observe`` while writing, so nothing is read twice.  Returns one
     row per catalogue key: status, n_messages, n_accepted and n_rejected.
     """
     plans = plan_catalogue(schemas, subscription_names(subscriptions))
@@ -149,15 +159,23 @@ def ingest_catalogue(
 
     todo = ingested_keys(plans)
     counts: dict[str, tuple[int, int]] = {}
+    failed: dict[str, Exception] = {}
     if todo:
         with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(todo)))) as pool:
-            for key, n_acc, n_rej in pool.map(run, todo):
-                counts[key] = (n_acc, n_rej)
+            started = {p.key: pool.submit(run, p) for p in todo}
+        for key, job in started.items():
+            if error := job.exception():
+                failed[key] = error
+            else:
+                counts[key] = job.result()[1:]
     rows = []
     for p in plans:
         n_acc, n_rej = counts.get(p.key, (0, 0))
-        rows.append((p.key, p.status, n_acc + n_rej, n_acc, n_rej))
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+        rows.append((p.key, "failed" if p.key in failed else p.status, n_acc + n_rej, n_acc, n_rej))
+    report = spark.createDataFrame(rows, STATUS_SCHEMA)
+    if failed:
+        raise IngestionError(failed, report)
+    return report
 
 
 # Reference SQL (DuckDB, tables registered as views) stating the same results.
