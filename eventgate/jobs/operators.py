@@ -7,6 +7,8 @@ subscription, ``sale_complete_subscription``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ..sources.messages import read_messages
 from .common import Tables
 
 KEY = "sale_complete_v1"
+log = logging.getLogger(__name__)
 
 
 def _own(t: Tables, key: str = KEY):
@@ -111,14 +114,15 @@ def reason_counts_observation(name: str) -> tuple[Observation, list]:
 def discard_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append the rejects of sale_complete_v1 to a shared rejects table and read them back.
 
-    Per-reason counts are observed during the write (``Observation``), the batch
-    counterpart of a streaming query's live metrics.
+    Per-reason counts are observed during the write and logged at its end.  Query listeners
+    get them too, as they do a streaming query's live metrics.
     """
     t = Tables(spark, folder)
     ing = t.ingest(KEY)
     run = t.run_folder("discard-log")
     obs, metrics = reason_counts_observation("rejects_sale_complete_v1")
     append_rejects(ing.rejected.observe(obs, *metrics), f"{run}/rejects", KEY)
+    log.info("%s: rejected messages by reason: %s", KEY, obs.get)
     return read_rejects(spark, f"{run}/rejects").where(F.col("schema_key") == KEY)
 
 

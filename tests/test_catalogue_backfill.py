@@ -1,15 +1,21 @@
-"""Jobs over all schema keys: exported files and independent ingestions.  All lines are made up for the test."""
+"""Jobs over all schema keys: exported files and independent ingestions.  Lines written out here are made up for the test."""
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 
+from eventgate.jobs import backfill as jobs
+from eventgate.jobs.common import Tables
+from eventgate.jobs.operators import discard_log_job
 from eventgate.plans.backfill import backfill_archive
 from eventgate.plans.catalogue import IngestionError, ingest_catalogue
 from eventgate.schema import Schema
 from eventgate.sources.messages import ARCHIVE_SCHEMA, MESSAGE_SCHEMA, SUBSCRIPTION_SCHEMA
 
+from .verdict_oracle import verdict
+
 ENVELOPE = [("event_timestamp", "TIMESTAMP"), ("event_name", "STRING"), ("event_version", "INTEGER"), ("date", "DATE")]
 GOOD = json.dumps({"event_timestamp": 1614600000.5, "event_name": "x", "event_version": 1, "date": "2021-03-01"})
 
@@ -39,3 +45,22 @@ def test_one_failing_key_leaves_the_others(spark, scratch):
     with pytest.raises(IngestionError, match="b_v1: no such source") as caught:
         ingest_catalogue(spark, schemas, subscriptions, messages_for, scratch)
     assert sorted(map(tuple, caught.value.report.collect())) == [("a_v1", "ingested", 1, 1, 0), ("b_v1", "failed", 0, 0, 0)]
+
+
+def test_archive_counts_follow_the_rules(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    fields = {r["schema_key"]: [(f["name"], f["type"]) for f in r["fields"]] for r in tables.catalogue().collect()}
+    want = {}
+    for r in tables.archive_lines().collect():
+        _, key, day, _ = r["path"].split("/")
+        counts = want.setdefault((key, dt.date.fromisoformat(day[3:])), [0, 0, 0])
+        counts[0] += 1
+        counts[1 if verdict(r["line"], fields[key], is_text=True)[0] is None else 2] += 1
+    got = {(r[0], r[1]): list(r[2:]) for r in jobs.backfill_archive(spark, tables.folder).collect()}
+    assert got == want
+
+
+def test_rejects_are_counted_by_reason_while_written(spark, data_dir, caplog):
+    caplog.set_level("INFO", logger="eventgate.jobs.operators")
+    reasons = Counter(r["reason"] for r in discard_log_job(spark, f"{data_dir}/sf0.001").collect())
+    assert reasons and all(f"'{reason}': {n}" in caplog.text for reason, n in reasons.items())
