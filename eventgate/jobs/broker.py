@@ -54,3 +54,15 @@ def sample_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rejects = union_all([t.ingest(p.key).rejected for p in t.ingested()])
     return A.sample_rejects_by_reason(rejects)
+
+
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return B.delivery_gaps(t.subscriptions(), t.messages())
+
+
+def late_delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects of every ingested key, and how many came after the acknowledgement deadline."""
+    t = Tables(spark, folder)
+    deadlines = {r["subscription"]: r["ack_deadline_s"] for r in t.subscriptions().collect()}
+    return union_all([B.late_rejects(t.messages(p.subscription), t.ingest(p.key).rejected, p.key, deadlines[p.subscription]) for p in t.ingested()])

@@ -104,6 +104,40 @@ def payload_size_by_subscription(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(subscriptions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per subscription: messages of its topic since its creation, and those it never received.
+
+    The span from first to last missing message is what to replay.
+    """
+    topics = subscriptions.select("subscription", "topic")
+    published = messages.join(topics, "subscription").groupBy("topic", "message_id").agg(
+        F.min("publish_time").alias("at"), F.collect_set("subscription").alias("received_by"))
+    owed = published.join(subscriptions.select("subscription", "topic", "created_at"), "topic").where("at >= created_at")
+    missing = F.when(~F.array_contains("received_by", F.col("subscription")), F.col("at"))
+    gaps = owed.groupBy("subscription").agg(
+        F.count(F.lit(1)).alias("n_owed"), F.count(missing).alias("n_missing"),
+        F.min(missing).alias("first_missing_at"), F.max(missing).alias("last_missing_at"))
+    return topics.join(gaps, "subscription", "left").select(
+        "subscription", "topic", F.coalesce("n_owed", F.lit(0)).alias("n_owed"), F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
+        "first_missing_at", "last_missing_at")
+
+
+def late_rejects(messages: DataFrame, rejected: DataFrame, schema_key: str, ack_deadline_s: int | None) -> DataFrame:
+    """One row for a key: its rejects, their messages, and rejects after the deadline.
+
+    The deadline runs from a message's first delivery, so late rejects point to
+    redelivery and not to the producer.  ``messages`` are those of one subscription.
+    """
+    first = messages.groupBy(F.col("message_id").alias("id")).agg(F.min(F.unix_micros("received_at")).alias("first"))
+    waited = F.unix_micros("received_at") - F.col("first")
+    late = waited > F.lit(ack_deadline_s).cast("long") * 1_000_000
+    per_message = rejected.join(first, F.col("message_id").eqNullSafe(F.col("id"))).groupBy("message_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(late, True)).alias("late"))
+    return per_message.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rejected"), F.count("message_id").alias("n_messages"), F.coalesce(F.sum("late"), F.lit(0)).alias("n_late"),
+    ).select(F.lit(schema_key).alias("schema_key"), "n_rejected", "n_messages", "n_late")
+
+
 # Reference SQL (DuckDB, tables registered as views) stating the same results.
 REDELIVERY_COUNTS_SQL = """
 select subscription, count(*) as n_rows, count(distinct message_id) as n_messages,
@@ -150,3 +184,17 @@ from subscriptions s
 where s.subscription not in (
   select regexp_extract(schema_key, '^(.*)_[^_]*$', 1) || '_subscription' from catalogue)
 """
+
+DELIVERY_GAPS_SQL = """
+with published as (
+  select topic, message_id, min(publish_time) as at from messages join subscriptions using (subscription) group by topic, message_id
+), owed as (
+  select s.subscription, p.at, not exists (
+    select 1 from messages m where m.subscription = s.subscription and m.message_id = p.message_id) as missing
+  from subscriptions s join published p on p.topic = s.topic and p.at >= s.created_at
+)
+select s.subscription, s.topic, count(o.at) as n_owed, count(case when o.missing then 1 end) as n_missing,
+       min(case when o.missing then o.at end) as first_missing_at, max(case when o.missing then o.at end) as last_missing_at
+from subscriptions s left join owed o using (subscription)
+group by s.subscription, s.topic
+"""

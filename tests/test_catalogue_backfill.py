@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from eventgate.jobs import backfill as jobs
+from eventgate.jobs.broker import late_delivery_rejects
 from eventgate.jobs.common import Tables
 from eventgate.jobs.operators import discard_log_job
 from eventgate.plans.backfill import backfill_archive
@@ -64,3 +65,18 @@ def test_rejects_are_counted_by_reason_while_written(spark, data_dir, caplog):
     caplog.set_level("INFO", logger="eventgate.jobs.operators")
     reasons = Counter(r["reason"] for r in discard_log_job(spark, f"{data_dir}/sf0.001").collect())
     assert reasons and all(f"'{reason}': {n}" in caplog.text for reason, n in reasons.items())
+
+
+def test_late_rejects_are_counted_from_the_first_delivery(spark, data_dir):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    deadline = {r["subscription"]: dt.timedelta(seconds=r["ack_deadline_s"]) for r in tables.subscriptions().collect()}
+    rows, first, want = tables.messages().collect(), {}, {}
+    for r in rows:
+        at = (r["subscription"], r["message_id"])
+        first[at] = min(first.get(at, r["received_at"]), r["received_at"])
+    for p in tables.ingested():
+        fields = [(f.name, f.type) for f in p.schema.fields]
+        bad = [r for r in rows if r["subscription"] == p.subscription and verdict(bytes(r["value"]), fields)[0]]
+        late = sum(r["received_at"] - first[p.subscription, r["message_id"]] > deadline[p.subscription] for r in bad)
+        want[p.key] = (len(bad), len({r["message_id"] for r in bad}), late)
+    assert {r[0]: tuple(r[1:]) for r in late_delivery_rejects(spark, tables.folder).collect()} == want

@@ -54,6 +54,7 @@ def _same(spark_df, sql, duck):
     (broker_jobs.payload_size_by_subscription, B.PAYLOAD_SIZE_BY_SUBSCRIPTION_SQL),
     (broker_jobs.delivery_delay_by_subscription, B.DELIVERY_DELAY_BY_SUBSCRIPTION_SQL),
     (broker_jobs.hot_key_share, B.HOT_KEY_SHARE_SQL),
+    (broker_jobs.delivery_gaps, B.DELIVERY_GAPS_SQL),
     (broker_jobs.orphan_subscriptions, B.ORPHAN_SUBSCRIPTIONS_SQL),
     (ingestion_jobs.validate_catalogue_job, C.VALIDATE_CATALOGUE_SQL),
     (ingestion_jobs.consumer_specs_job, C.CONSUMER_SPECS_SQL),
