@@ -163,7 +163,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks) -> DataFrame:
         return pd.Series(out, dtype=bool)
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    found = stored(join_few(docs, wanted, "id", "inner").mapInPandas(sets, T.StructType([docs.schema["id"], T.StructField("tokens", T.BinaryType())])), "compared-sets")
+    # Both joins read one shuffle of these sets, so they aren't written to a table first.
+    found = join_few(docs, wanted, "id", "inner").mapInPandas(sets, T.StructType([docs.schema["id"], T.StructField("tokens", T.BinaryType())]))
     left, right = (found.select(F.col("id").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     return pairs.join(right, "b").join(left, "a").where(similar("a_tokens", "b_tokens")).select("a", "b")
 
