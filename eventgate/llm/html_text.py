@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,10 +26,17 @@ from pyspark.sql import types as T
 from eventgate.llm.storage import read_table, stored
 from eventgate.llm.url_filter import url_host
 
-#: Elements that are never part of the article.
-SURROUNDINGS = frozenset("head title script style noscript template nav header footer aside form button select textarea input iframe svg canvas object menu dialog".split())
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
+#: Elements whose content isn't text of the page.
+UNREAD = frozenset("head title script style noscript template button select textarea input iframe svg canvas object".split())
+#: Elements beside the article, unless they hold most of the page's text.
+SURROUNDINGS = frozenset("nav header footer aside form menu dialog".split())
+#: Names in a class, id or role that mark menus, notices, adverts and reader comments.
 MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside cookie cookies consent notice notices alert popup modal overlay newsletter subscribe signup share sharing social related recommended comment comments reply replies disqus widget toolbar pagination pager login search complementary contentinfo".split())
+#: Words that a marking name may have besides, as in ``site-footer``.  With any other word, as in
+#: ``has-sidebar`` or ``text-widget``, a name tells of the layout or of a part of the article.
+PLACES = frozenset("site main area box block bar list wrap wrapper section top bottom links buttons icons posts articles form".split())
+#: Reader comments often outweigh a short article.
+COMMENTS = frozenset("comment comments reply replies disqus".split())
 #: Elements inside a line of text; every other element ends the block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,23 +47,69 @@ CONTAINERS = frozenset("html body main article section div td".split())
 BROADCAST_HOSTS = 100_000
 
 
+@lru_cache(10_000)
+def _marking_words(names: str) -> frozenset[str]:
+    """Words by which any of the names marks an element as surroundings."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words <= MARKS | PLACES:
+            found |= words & MARKS
+    return frozenset(found)
+
+
+def _rank(path: str) -> int:
+    """2 inside an article element, 1 inside a main element, else 0."""
+    tags = {step.partition(".")[0] for step in path.split("/")}
+    return 2 if "article" in tags else int("main" in tags)
+
+
 class _Page(HTMLParser):
     """Text blocks of a page, each with the containers around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of the innermost container, dropped
-        self.block: list[str] = []
+        self.open: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path of the innermost container, place in ``marked`` or -1 if unread
+        self.marked: list[tuple[int, int, bool]] = [(0, 0, False)]  # of elements marked as surroundings: the one around it, rank, comments
+        self.rank = 0  # the highest outside marked elements
+        self.block: list[tuple[int, bool, str]] = []
+        self.parts: list[tuple[str, list[tuple[int, bool, str]]]] = []
         self.blocks: list[tuple[str, str]] = []
         self.linked: dict[str, int] = {}
         self.links = 0
 
     def end_block(self) -> None:
         if self.block:
-            if text := " ".join("".join(self.block).split()):
-                self.blocks.append((self.open[-1][1], text))
+            self.parts.append((self.open[-1][1], self.block))
             self.block = []
 
+    def _kept(self) -> list[bool]:
+        """Which marked elements stay: those with most of the page's text outside links.
+
+        An advert beside a short article doesn't, nor do comments while there is other text.
+        """
+        held = [0] * len(self.marked)
+        for _, block in self.parts:
+            for mark, linked, data in block:
+                if not linked:
+                    held[mark] += len(data.strip())
+        for i in range(len(held) - 1, 0, -1):
+            held[self.marked[i][0]] += held[i]
+        kept = [True]
+        for (around, rank, comments), size in zip(self.marked[1:], held[1:]):
+            kept.append(kept[around] and rank >= self.rank and (size == held[0] > 0 if comments else 2 * size > held[0]))
+        return kept
+
+    def finish(self) -> None:
+        """Put together the blocks when all of the page has been read."""
+        self.end_block()
+        kept = self._kept()
+        for path, block in self.parts:
+            if text := " ".join("".join(data for mark, _, data in block if kept[mark]).split()):
+                self.blocks.append((path, text))
+                if linked := sum(len(data) for mark, linked, data in block if linked and kept[mark]):
+                    self.linked[path] = self.linked.get(path, 0) + linked
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -68,13 +122,21 @@ class _Page(HTMLParser):
                     break
                 if self.open[i][0] in CONTAINERS or self.open[i][0] in ("ul", "ol", "dl", "table"):
                     break
-        _, path, dropped = self.open[-1]
+        _, path, mark = self.open[-1]
         named = dict(attrs)
-        words = re.findall(r"[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower()) if attrs else []
         if tag in CONTAINERS:
             path += "/" + ".".join([tag, *sorted(set(re.findall(r"[a-z]+", (named.get("class") or "").lower())))])
         self.links += tag == "a"
-        self.open.append((tag, path, dropped or tag in SURROUNDINGS or tag not in ("html", "body") and not MARKS.isdisjoint(words)))
+        if tag in UNREAD:
+            mark = -1
+        elif mark >= 0 and tag not in ("html", "body"):
+            words = _marking_words(" ".join(named.get(k) or "" for k in ("class", "id", "role"))) if attrs else frozenset()
+            if words or tag in SURROUNDINGS:
+                self.marked.append((mark, _rank(path), not words.isdisjoint(COMMENTS)))
+                mark = len(self.marked) - 1
+            elif not mark and tag in ("article", "main"):
+                self.rank = max(self.rank, _rank(path))
+        self.open.append((tag, path, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -90,18 +152,16 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, path, dropped = self.open[-1]
-        if not dropped:
-            self.block.append(data)
-            if self.links:
-                self.linked[path] = self.linked.get(path, 0) + len(data)
+        mark = self.open[-1][2]
+        if mark >= 0:
+            self.block.append((mark, self.links > 0, data))
 
 
 def parse_page(html: str | None) -> _Page:
     page = _Page()
     page.feed(html or "")
     page.close()
-    page.end_block()
+    page.finish()
     return page
 
 

@@ -126,6 +126,17 @@ def test_article_is_read_without_its_surroundings():
     assert html_text.text_at(html_text.parse_page(None), None) == ""
 
 
+def _article(html):
+    return html_text.text_at(html_text.parse_page(html), None)
+
+
+def test_layout_names_do_not_drop_the_article():
+    text = "A long enough article about nothing."
+    for around in ("div class='content has-sidebar'", "main class=no-sidebar", "div class=elementor-widget-text", "div class=widget", "form id=page"):
+        assert _article(f"<body><{around}><p>{text}</p></{around.split()[0]}><div class=site-footer>Imprint</div></body>") == text
+    assert _article(f"<body><div class=ad>{text}</div><article>Short.<div class=comments>{text}</div></article></body>") == "Short."
+
+
 def test_rules_come_before_the_list(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/1", "http://x.net", "https://www.listed.org/a/?utm_source=x#top", "http://listed.org/b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
