@@ -165,11 +165,41 @@ def parse_page(html: str | None) -> _Page:
     return page
 
 
+def _whole_article(page: _Page, path: str, own: dict[str, int]) -> str:
+    """The path, or one further out that holds the rest of the article.
+
+    That is the outermost article element, else main.  Containers around an article up to
+    main, or any if there is neither, count while what they add is mostly text outside links
+    and no other article.  Boxes that lie beside the article in the body itself aren't part
+    of it, unless the body has text of its own.
+    """
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    last = 1
+    for tag in ("article", "main"):
+        if tag in tags:
+            steps = steps[: tags.index(tag) + 1]
+            path, last = "/".join(steps), tags.index("main") if "main" in tags else len(steps)
+            break
+    for end in range(len(steps) - 1, last, -1):
+        outer = "/".join(steps[:end])
+        added = [p for p in own if (p == outer or p.startswith(outer + "/")) and p != path and not p.startswith(path + "/")]
+        if not added:
+            continue
+        if sum(own[p] - 2 * page.linked.get(p, 0) for p in added) <= 0 or any(_rank(p) == 2 for p in added):
+            break
+        if tags[end - 1] in ("html", "body") and outer not in own:
+            break
+        path = outer
+    return path
+
+
 def best_path(page: _Page) -> tuple[str, int]:
-    """Path of the container with the best score, and the score.
+    """Path of the article, and the score of the container by which it was found.
 
     Text counts for its own container in full and for those further out by a tenth less
-    at each step, so the closest container around most of the text wins.
+    at each step, so the closest container around most of the text wins.  The article is
+    that container with what belongs to it further out.
     """
     scores: dict[str, float] = {}
     own: dict[str, int] = {}
@@ -181,7 +211,8 @@ def best_path(page: _Page) -> tuple[str, int]:
         while at:
             scores[at] = scores.get(at, 0.0) + weight * left
             at, weight = at.rpartition("/")[0], weight * 0.9
-    return max(((p, int(s)) for p, s in scores.items()), key=lambda x: (x[1], x[0]), default=("", 0))
+    path, score = max(((p, int(s)) for p, s in scores.items()), key=lambda x: (x[1], x[0]), default=("", 0))
+    return _whole_article(page, path, own), score
 
 
 def text_at(page: _Page, path: str | None) -> str:

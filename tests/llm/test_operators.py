@@ -137,6 +137,14 @@ def test_layout_names_do_not_drop_the_article():
     assert _article(f"<body><div class=ad>{text}</div><article>Short.<div class=comments>{text}</div></article></body>") == "Short."
 
 
+def test_article_keeps_what_lies_around_its_longest_part():
+    text = "A long text about nothing. " * 20
+    parts = f"<h1>Title</h1><p>Lead</p><div class=entry-content>{text}</div><div class=sources>Sources</div>"
+    for around in ("article", "main", "div"):
+        assert _article(f"<html><body><{around}>{parts}</{around}><div class=box>Note</div></body></html>") == f"Title Lead {text}Sources"
+    assert _article(f"<html><body><main><h1>Title</h1><article>{text}</article></main></body></html>") == f"Title {text}".strip()
+
+
 def test_rules_come_before_the_list(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/1", "http://x.net", "https://www.listed.org/a/?utm_source=x#top", "http://listed.org/b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
