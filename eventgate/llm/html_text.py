@@ -4,8 +4,8 @@ Every page is parsed once into containers (``article``, ``div.content`` and so o
 container's score is its text outside links, less the text inside them, without menus,
 adverts and other surroundings.  The best container votes for its generalised path: tag
 and classes from the root down, digits removed.  Spark sums the votes by host, and every
-page is read again with the path that won on its host.  A page without that path uses its
-own best container.
+page is read again with the path that won on its host.  A page with clearly less text at
+that path than in its own best container uses the latter.
 
 The text keeps page order.  White space inside a block becomes one space and blocks are
 joined by one space.  A null or empty page gives an empty text.
@@ -43,6 +43,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: An open element that the start of another one closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("html body main article section div td".split())
+#: A page is read with its host's path if that holds this part of the text in the page's own article.
+NEAR = 0.9
 #: Broadcast the winning paths only up to so many hosts; beyond, they are joined by host.
 BROADCAST_HOSTS = 100_000
 
@@ -216,12 +218,18 @@ def best_path(page: _Page) -> tuple[str, int]:
 
 
 def text_at(page: _Page, path: str | None) -> str:
-    """Blocks inside the path, in page order; those of the page's best container if it lacks the path."""
-    inside = [text for at, text in page.blocks if path and (at == path or at.startswith(path + "/"))]
-    if not inside:
-        path = best_path(page)[0]
-        inside = [text for at, text in page.blocks if at == path or at.startswith(path + "/")]
-    return " ".join(inside)
+    """Blocks inside the path, in page order; those of the page's own article if the path holds clearly less text."""
+    def inside(path: str) -> tuple[list[str], int]:
+        found = [(at, text) for at, text in page.blocks if at == path or at.startswith(path + "/")]
+        return [text for _, text in found], sum(len(text) for _, text in found) - 2 * sum(page.linked.get(at, 0) for at in {at for at, _ in found})
+
+    best = best_path(page)[0]
+    own, most = inside(best)
+    if path and path != best:
+        shared, size = inside(path)
+        if shared and size >= NEAR * most:
+            return " ".join(shared)
+    return " ".join(own)
 
 
 @F.pandas_udf(T.StructType([T.StructField("path", T.StringType()), T.StructField("score", T.LongType())]))

@@ -145,6 +145,14 @@ def test_article_keeps_what_lies_around_its_longest_part():
     assert _article(f"<html><body><main><h1>Title</h1><article>{text}</article></main></body></html>") == f"Title {text}".strip()
 
 
+def test_a_small_box_at_the_hosts_path_is_not_the_article(spark):
+    text = "A long text about nothing. " * 20
+    usual = f"<html><body><div class=story>{text}</div></body></html>"
+    other = f"<html><body><article>{text}</article><div class=story>Box</div></body></html>"
+    pages = spark.createDataFrame([(i, f"http://x.net/{i}", other if i == 3 else usual) for i in range(4)], "page_id int, url string, html string")
+    assert {r["main_text"] for r in html_text.extract_text(pages).collect()} == {text.strip()}
+
+
 def test_rules_come_before_the_list(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/1", "http://x.net", "https://www.listed.org/a/?utm_source=x#top", "http://listed.org/b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
