@@ -42,7 +42,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element that the start of another one closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-CONTAINERS = frozenset("html body main article section div td".split())
+CONTAINERS = frozenset("main article section div td".split())
+#: Every page begins here, as the tags of html and body may be left out.
+ROOT = "/html/body"
+#: Elements of the head; the start of any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title style script noscript template meta link base".split())
 #: A page is read with its host's path if that holds this part of the text in the page's own article.
 NEAR = 0.9
 #: Broadcast the winning paths only up to so many hosts; beyond, they are joined by host.
@@ -71,7 +75,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path of the innermost container, place in ``marked`` or -1 if unread
+        self.open: list[tuple[str, str, int]] = [("", ROOT, 0)]  # tag, path of the innermost container, place in ``marked`` or -1 if unread
         self.marked: list[tuple[int, int, bool]] = [(0, 0, False)]  # of elements marked as surroundings: the one around it, rank, comments
         self.rank = 0  # the highest outside marked elements
         self.block: list[tuple[int, bool, str]] = []
@@ -115,6 +119,8 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in VOID:
             return
         if tag in CLOSES:
@@ -190,7 +196,7 @@ def _whole_article(page: _Page, path: str, own: dict[str, int]) -> str:
             continue
         if sum(own[p] - 2 * page.linked.get(p, 0) for p in added) <= 0 or any(_rank(p) == 2 for p in added):
             break
-        if tags[end - 1] in ("html", "body") and outer not in own:
+        if outer == ROOT and outer not in own:
             break
         path = outer
     return path

@@ -153,6 +153,11 @@ def test_a_small_box_at_the_hosts_path_is_not_the_article(spark):
     assert {r["main_text"] for r in html_text.extract_text(pages).collect()} == {text.strip()}
 
 
+def test_article_of_a_page_without_optional_tags():
+    assert _article("<p>A long article about nothing.</p><div>Note</div>") == "A long article about nothing. Note"
+    assert _article("<head><title>T</title><body><p>A long article.") == "A long article."
+
+
 def test_rules_come_before_the_list(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/1", "http://x.net", "https://www.listed.org/a/?utm_source=x#top", "http://listed.org/b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
