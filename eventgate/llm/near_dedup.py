@@ -17,8 +17,8 @@ or more.  The result is the connected component of every document.
 No link is lost: every step but the first comparison only leaves out pairs that can't be
 linked.  How often a shingle occurs is estimated in a sketch of fixed size; errors in it
 cost time, never results.  Null texts and texts without words have no shingles and no
-links.  Rows that repeat an id count as one document with the links of all of them; rows
-without an id have no component.
+links.  Rows that share an id, or have none, are told apart by their texts, and each has
+links of its own.
 """
 
 from __future__ import annotations
@@ -278,12 +278,11 @@ def _links_to_large(asked: DataFrame, large: DataFrame, members: DataFrame, rows
         _first_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id``, the smallest id in reach."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ranks = docs.sparkSession.sparkContext.broadcast(shingle_ranks(rows))
+def _components(rows: DataFrame) -> DataFrame:
+    """``id, n, component`` of every row; the component is null without links."""
+    ranks = rows.sparkSession.sparkContext.broadcast(shingle_ranks(rows))
     features = stored(_features(rows, ranks), "shingle-features")
-    known = features.where("id IS NOT NULL AND n > 0")
+    known = features.where("n > 0")
     same = stored(known.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1"), "equal-sets")
     copies = stored(join_few(known.select("id", "digest"), same, "digest", "inner").where("id <> b").select(F.col("id").alias("a"), "b"), "equal-links")
     dropped = copies.select(F.col("a").alias("id"), F.lit(True).alias("copy")).distinct()
@@ -291,15 +290,57 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     family = stored(similar_pairs(stored(_family_pairs(nodes), "family-pairs"), rows, ranks), "family-links")
     across = _links_between(*_open_groups(nodes, connected(family)), family, rows, ranks)
     groups = connected(copies.unionByName(family).unionByName(across))
-    return features.select("id", "n").join(groups, "id", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return features.select("id", "n").join(groups, "id", "left")
+
+
+def _with_keys(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, bool]:
+    """Adds ``_key``, which tells rows apart, and ``_shared``; also returns whether any row lacks an id of its own.
+
+    The key is the id.  Rows that may share theirs or have none get a hash of id and text.
+    """
+    doc, kind = F.col(id_col), docs.schema[id_col].dataType
+    sizes = docs.groupBy(doc.alias("id")).agg(F.count("*").alias("size"))
+    shared = stored(sizes.where("id IS NULL OR size > 1").select("id"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_key", doc).withColumn("_shared", F.lit(False)), False
+    if isinstance(kind, T.IntegralType):
+        plain, own = doc.cast("long"), F.xxhash64(doc, F.col(text_col))
+    else:
+        plain, own = doc.cast("string"), F.concat_ws(" ", doc.cast("string"), F.sha2(F.col(text_col).cast("binary"), 256))
+    return flag_possible(docs, id_col, shared, "_shared").withColumn("_key", F.when(F.col("_shared"), own).otherwise(plain)), True
+
+
+def _row_groups(keyed: DataFrame, shared: bool, id_col: str, text_col: str) -> DataFrame:
+    """Per row its key ``id``, ``doc``, ``n``, the smallest id in reach ``home``, and ``keep``, the key of the row that has it."""
+    groups = _components(keyed.select(F.col("_key").alias("id"), F.col(text_col).alias("text")))
+    if not shared:
+        home = F.coalesce("component", "id")
+        return groups.select("id", F.col("id").alias("doc"), "n", home.alias("home"), home.alias("keep"))
+    names = keyed.select(F.col("_key").alias("id"), F.col(id_col).alias("doc")).distinct()
+    groups = stored(groups.join(names, "id"), "row-groups")
+    order = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")
+    first = stored(groups.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first")), "first-rows")
+    return join_few(groups, first, "component").select(
+        "id", "doc", "n", F.when(F.col("first").isNull(), F.col("doc")).otherwise(F.col("first.doc")).alias("home"), F.coalesce("first.id", "id").alias("keep"))
+
+
+def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id``, the smallest id in reach."""
+    groups = _row_groups(*_with_keys(docs, id_col, text_col), id_col, text_col)
+    return groups.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("home").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each group of near duplicates, the one with the smallest id; all columns kept."""
-    groups = near_groups(docs, id_col, text_col)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col), F.lit(True).alias("_copy")).distinct()
-    return join_few(docs, stored(others, "near-copies"), id_col).where("_copy IS NULL").select(*(F.col(f"`{c}`") for c in docs.columns))
+    keyed, shared = _with_keys(docs, id_col, text_col)
+    groups = _row_groups(keyed, shared, id_col, text_col)
+    others = groups.where("id <> keep").select(F.col("id").alias("_key"), F.lit(True).alias("_copy")).distinct()
+    left = join_few(keyed, stored(others, "near-copies"), "_key").where("_copy IS NULL")
+    if shared:
+        # Rows equal in id and text have one key.
+        twins = F.col("_shared") & F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        left = left.where(~twins).unionByName(left.where(twins).dropDuplicates(["_key"]))
+    return left.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_copies(spark, folder: str) -> DataFrame:

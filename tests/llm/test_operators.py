@@ -60,6 +60,18 @@ def test_near_groups_match_brute_force(docs):
     assert got == {i: (len(sets[i]), home[i]) for i in sets}
 
 
+def test_rows_that_share_an_id_or_have_none_are_compared_by_text(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, one), (2, one + " new"), (2, two), (None, two + " new"), (None, three), (None, three + " new"), (None, three), (None, None), (None, None), (3, "short")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_dedup.drop_near_copies(table).collect()]
+    assert sorted(r for r in kept if r[0]) == [(1, one), (2, two), (3, "short")]
+    unnamed = [text for i, text in kept if i is None]
+    assert len(unnamed) == 3 and unnamed.count(None) == 2 and set(unnamed) < {None, three, three + " new"}
+    groups = [(r["doc_id"], r["component_id"]) for r in near_dedup.near_groups(table).collect()]
+    assert len(groups) == len(rows) and sorted(g for g in groups if g[0]) == [(1, 1), (2, 1), (2, 2), (3, 3)] and groups.count((None, 2)) == 1
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.mix_amounts(docs).collect()
     assert len(rows) == docs.count()
