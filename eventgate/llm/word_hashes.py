@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-#: Bytes that are hashed together; a longer text is cut at white space.
+#: Bytes that are hashed together; words that go on in the next slice are carried over.
 SLICE = 1 << 21
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.array([chr(b).isalnum() or b in (39, 95) or b >= 128 for b in range(256)])
@@ -43,8 +43,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(33)
 
 
-def _hash_slice(data: bytes, classes: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of up to ``SLICE`` bytes, and where they begin."""
+def _sum_slice(data: bytes, classes: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted sums of the words of up to ``SLICE`` bytes, and where they begin."""
     raw = np.frombuffer(data, "uint8")
     kind = classes[raw]
     starts = np.flatnonzero((kind > 0) & (kind != np.concatenate([[0], kind[:-1]])))
@@ -52,16 +52,22 @@ def _hash_slice(data: bytes, classes: np.ndarray, lower: bool) -> tuple[np.ndarr
         return np.empty(0, "uint64"), starts
     terms = _VALUES[lower][raw]
     terms *= _POWERS[: len(raw)]
-    return mix(np.add.reduceat(terms, starts) * _INVERSE[starts]), starts
+    return np.add.reduceat(terms, starts) * _INVERSE[starts], starts
 
 
-def _cut(data: bytes) -> Iterator[bytes]:
-    """Slices of at most ``SLICE`` bytes that end at white space; a longer word is cut."""
-    while len(data) >= SLICE:
-        end = next((i for i in range(SLICE - 1, 0, -1) if data[i] in b" \t\n\v\f\r"), SLICE - 1)
-        yield data[:end]
-        data = data[end:]
-    yield data
+def _hash_long(data: bytes, classes: np.ndarray, lower: bool) -> np.ndarray:
+    """Hashes of the words of a text of any length."""
+    found = [np.empty(0, "uint64")]
+    begun = 0  # where the last word begins
+    for at in range(0, len(data), SLICE):
+        sums, starts = _sum_slice(data[at : at + SLICE], classes, lower)
+        if at and classes[data[at]] and classes[data[at]] == classes[data[at - 1]]:
+            found[-1][-1:] += sums[:1] * np.uint64(pow(_FACTOR, at - begun, 2**64))
+            sums, starts = sums[1:], starts[1:]
+        if len(starts):
+            found.append(sums)
+            begun = at + int(starts[-1])
+    return mix(np.concatenate(found))
 
 
 def word_hashes(texts: Sequence[str | None], classes: np.ndarray = WHOLE_WORDS, lower: bool = False) -> Iterator[np.ndarray]:
@@ -71,9 +77,9 @@ def word_hashes(texts: Sequence[str | None], classes: np.ndarray = WHOLE_WORDS,
 
     def flush() -> Iterator[np.ndarray]:
         if group:
-            hashes, starts = _hash_slice(b"\n".join(group), classes, lower)
+            sums, starts = _sum_slice(b"\n".join(group), classes, lower)
             ends = np.cumsum([len(x) + 1 for x in group])[:-1]
-            yield from np.split(hashes, np.searchsorted(starts, ends))
+            yield from np.split(mix(sums), np.searchsorted(starts, ends))
             group.clear()
 
     for text in texts:
@@ -82,7 +88,7 @@ def word_hashes(texts: Sequence[str | None], classes: np.ndarray = WHOLE_WORDS,
             yield from flush()
             size = 0
         if len(data) >= SLICE:
-            yield np.concatenate([_hash_slice(part, classes, lower)[0] for part in _cut(data)])
+            yield _hash_long(data, classes, lower)
         else:
             group.append(data)
             size += len(data) + 1

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from eventgate.llm import exact_dedup, html_text, mixing, near_dedup, pieces, sharding, token_files, topk, url_filter
+from eventgate.llm import exact_dedup, html_text, mixing, near_dedup, pieces, sharding, token_files, topk, url_filter, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string"
 
@@ -72,6 +72,17 @@ def test_rows_that_share_an_id_or_have_none_are_compared_by_text(spark):
     assert len(groups) == len(rows) and sorted(g for g in groups if g[0]) == [(1, 1), (2, 1), (2, 2), (3, 3)] and groups.count((None, 2)) == 1
 
 
+def test_a_word_of_any_length_has_one_hash():
+    long = "abcdefg" * 700_000
+    alone, among, other = word_hashes.word_hashes([long, f"one two {long} three", long[:-1] + "x"])
+    one, two, three = next(word_hashes.word_hashes(["one two three"]))
+    assert len(alone) == len(other) == 1 and alone[0] != other[0]
+    assert among.tolist() == [one, two, alone[0], three]
+    words = " ".join(f"w{i}" for i in range(400_000))
+    (whole,) = word_hashes.word_hashes([words])
+    assert whole.tolist() == [h[0] for h in word_hashes.word_hashes(words.split())]
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mixing.mix_amounts(docs).collect()
     assert len(rows) == docs.count()
