@@ -52,23 +52,26 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(column: Column, kind: T.DataType) -> Column:
-    """A long in the order of the column; strings and bytes by their first seven bytes."""
+def _bounds(docs: DataFrame, column: Column, kind: T.DataType) -> list:
+    """Values at which the steps of a column begin, each step with about as many documents.
+
+    Strings and bytes are ranked whole, by a running count over their distinct values.
+    """
+    most = 2**STEP_BITS
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        start = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0")
-        return F.conv(start, 16, 10).cast("long")
-    return column.cast("double")
+        values = docs.groupBy(column.alias("key")).agg(F.count("*").alias("size")).where("key IS NOT NULL")
+        starts = [start for start, _ in _run_starts(values, most)]
+        return starts if len(starts) < most else starts[1:]
+    steps = [i / most for i in range(1, most)]
+    return sorted(set(docs.agg(F.percentile_approx(column.cast("double"), steps, 10_000)).first()[0] or []))
 
 
 def _curve_key(docs: DataFrame, dims: Sequence[tuple[Column, T.DataType]], id_col: str) -> Column:
     """40 bits or fewer for the cell, then 23 bits that spread the documents of a cell."""
-    steps = [i / 2**STEP_BITS for i in range(1, 2**STEP_BITS)]
-    numbers = [_number(c, kind) for c, kind in dims]
-    cuts = docs.agg(*(F.percentile_approx(n, steps, 10_000).alias(f"d{i}") for i, n in enumerate(numbers))).first()
     codes = []
-    for n, bounds in zip(numbers, cuts):
-        bounds = sorted(set(bounds or []))
-        codes.append(sum((F.coalesce(n >= F.lit(b), F.lit(False)).cast("int") for b in bounds), F.lit(0)))
+    for column, kind in dims:
+        value = column if isinstance(kind, (T.StringType, T.BinaryType)) else column.cast("double")
+        codes.append(sum((F.coalesce(value >= F.lit(b), F.lit(False)).cast("int") for b in _bounds(docs, column, kind)), F.lit(0)))
 
     @F.pandas_udf(T.LongType())
     def place(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -78,8 +81,8 @@ def _curve_key(docs: DataFrame, dims: Sequence[tuple[Column, T.DataType]], id_co
     return F.shiftleft(place(*codes), 23).bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_col), 41))
 
 
-def _run_starts(keys: DataFrame, runs: int) -> list[tuple[int, int]]:
-    """First key and number of every run that has documents; each run spans about the same bytes."""
+def _run_starts(keys: DataFrame, runs: int) -> list[tuple]:
+    """First key and number of every run that has rows; each run spans about the same sum of ``size``."""
     spark = keys.sparkSession
     tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = stored(

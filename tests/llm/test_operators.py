@@ -101,6 +101,14 @@ def test_shards_hold_every_document_once(docs, scratch):
         assert slots == list(range(len(slots)))
 
 
+def test_strings_that_begin_alike_get_steps_of_their_own(spark):
+    names = ["common_crawl_a", "common_crawl_b", "common_crawl_c", None]
+    table = spark.createDataFrame([(i, names[i % 4], 1) for i in range(40)], "doc_id long, source string, size long")
+    key = sharding._curve_key(table, [(table[c], table.schema[c].dataType) for c in ("source", "size")], "doc_id")
+    cells = {(r["source"], r["cell"]) for r in table.select("source", (key / 2**23).cast("long").alias("cell")).collect()}
+    assert len(cells) == len({cell for _, cell in cells}) == 4
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     path = cells[np.argsort(sharding.hilbert_index(cells, 3))]
