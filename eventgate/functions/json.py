@@ -13,6 +13,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The parser takes numbers of up to 1000 characters.  Longer runs of digits are cut to this
+# many, which is still beyond the range of every declared type.
+DIGITS = 330
+
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_WS = "[ \\t\\n\\r]*"
 
@@ -26,6 +30,12 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def _short_numbers(text: Column) -> Column:
+    """JSON text whose numbers the parser accepts, however long they are."""
+    cut = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|([0-9]{%d})[0-9]++' % DIGITS, "$1$2")
+    return F.when(text.rlike("[0-9]{%d}" % (DIGITS + 1)), cut).otherwise(text)
+
+
 def wrap_for_parse(text: Column) -> Column:
     """Parse ``text`` as the first element of ``[text, hash(text)]``.
 
@@ -35,7 +45,7 @@ def wrap_for_parse(text: Column) -> Column:
     up as a missing, wrong or extra element.  See ``document_of``.
     """
     h = F.xxhash64(text)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), _short_numbers(text), F.lit(","), h.cast("string"), F.lit("]")))
 
 
 def document_of(wrapped: Column, text: Column) -> Column:
@@ -75,6 +85,28 @@ def numbers_as_strings(text: Column) -> Column:
     return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
+def floored_decimal(literal: Column) -> Column:
+    """A JSON number's text as decimal(38,18), or NULL when it is too large.
+
+    What comes after the 18th decimal is cut towards minus infinity, never rounded up.
+    """
+    whole, fraction = (F.regexp_extract(literal, r"^-?([0-9]+)(?:\.([0-9]+))?", i) for i in (1, 2))
+    written = F.regexp_extract(literal, r"[eE]\+?(-?[0-9]+)$", 1)
+    beyond = F.when(written.startswith("-"), -9999).otherwise(9999)
+    power = F.when(written == "", 0).otherwise(F.greatest(F.least(F.coalesce(written.try_cast("int"), beyond), F.lit(9999)), F.lit(-9999)))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + power
+    kept = F.greatest(point + 18, F.lit(0))
+    head = F.concat(F.lit("0"), F.substr(digits, F.lit(1), kept))
+    size = F.least(kept, F.length(digits))
+    # One digit less than the result leaves room for the step below.
+    value = F.concat(head, F.lit("e"), F.when(size > 0, point - size).otherwise(0).cast("string")).try_cast("decimal(37,18)")
+    lost = F.substr(digits, kept + 1).rlike("[1-9]")
+    step = F.lit(Decimal(1).scaleb(-18)).cast("decimal(18,18)")
+    down = F.when(lost, value + step).otherwise(value)
+    return F.when(literal.startswith("-"), -down).otherwise(value).cast("decimal(38,18)")
+
+
 class Member:
     """One top-level member of a parsed JSON object, with its JSON type.
 
@@ -82,8 +114,9 @@ class Member:
     VOID for JSON null, OBJECT<...> or ARRAY<...>; NULL when the member is absent.
     """
 
-    def __init__(self, name: str, value: Column, kind: Column, text: Column, decimal: Column | None = None):
+    def __init__(self, name: str, value: Column, kind: Column, text: Column, decimal: Column | None = None, literal: Column | None = None):
         self.name = name
+        self._literal = literal
         self.text = text
         self.value = value
         self.kind = kind
@@ -119,17 +152,26 @@ class Member:
     def is_number(self) -> Column:
         return (self.kind == "BIGINT") | (self.kind == "DOUBLE") | self.kind.startswith("DECIMAL")
 
+    def literal(self) -> Column:
+        """The number as it is written in the text."""
+        if self._literal is not None:
+            return self._literal
+        return F.try_variant_get(F.try_parse_json(numbers_as_strings(self.text)), member_path(self.name), "string")
+
     def _written_as_integer(self) -> Column:
         # Variant stores integers beyond 64 bits as DECIMAL(p,0) or DOUBLE, the same types
         # that "1.0" or "1e3" get.  For those kinds only, read the number as it was written.
-        literal = F.try_variant_get(F.try_parse_json(numbers_as_strings(self.text)), member_path(self.name), "string")
-        return F.coalesce(literal.rlike("^-?[0-9]+\\z"), F.lit(False))
+        return F.coalesce(self.literal().rlike("^-?[0-9]+\\z"), F.lit(False))
+
+    @property
+    def is_ambiguous(self) -> Column:
+        """A number whose type doesn't tell whether it is written as an integer."""
+        return self.kind.rlike("^DECIMAL\\([0-9]+,0\\)$") | (self.kind == "DOUBLE")
 
     @property
     def is_integer_literal(self) -> Column:
         """A JSON number written without fraction or exponent, of any size."""
-        ambiguous = self.kind.rlike("^DECIMAL\\([0-9]+,0\\)$") | (self.kind == "DOUBLE")
-        return F.when(self.kind == "BIGINT", True).when(ambiguous, self._written_as_integer()).otherwise(False)
+        return F.when(self.kind == "BIGINT", True).when(self.is_ambiguous, self._written_as_integer()).otherwise(False)
 
     @property
     def is_fraction_literal(self) -> Column:
@@ -161,7 +203,8 @@ class Member:
         cut = F.regexp_extract(written, r"^-?[0-9]+\.[0-9]{18}", 0).try_cast("decimal(30,18)")
         below = F.when(written.rlike(r"^-[0-9]+\.[0-9]{18}[0-9]*[1-9]"), F.lit(Decimal(1).scaleb(-18)).cast("decimal(18,18)")).otherwise(F.lit(Decimal(0)).cast("decimal(18,18)"))
         long = self.kind.startswith("DECIMAL") & written.rlike(r"\.[0-9]{19}")
-        return F.when(self.is_number, F.when(long, (cut - below).cast("decimal(38,18)")).otherwise(plain))
+        exact = F.when(self.kind == "DOUBLE", floored_decimal(self.literal())).when(long, (cut - below).cast("decimal(38,18)"))
+        return F.when(self.is_number, exact.otherwise(plain))
 
     def json_text(self) -> Column:
         """The member rendered as JSON (normalised, not as written)."""

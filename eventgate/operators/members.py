@@ -54,7 +54,8 @@ class Evaluation:
         self._timestamps = [i for i, f in enumerate(self.fields) if f.type == "TIMESTAMP"]
         self.members = {
             f.name: Member(f.name, self._c(f"m{i}"), self._c(f"k{i}"), text,
-                           self._c(f"d{i}") if i in self._timestamps else None)
+                           self._c(f"d{i}") if i in self._timestamps else None,
+                           self._c(f"l{i}") if i in self._timestamps else None)
             for i, f in enumerate(self.fields)
         }
         self.is_object = self._c("obj")
@@ -79,7 +80,10 @@ class Evaluation:
             stage[n(f"m{i}")] = F.variant_get(doc, member_path(f.name), "variant")
         df = fence(df, **stage)
         df = fence(df, **{n(f"k{i}"): F.schema_of_variant(self._c(f"m{i}")) for i in range(len(self.fields))})
-        raw = {i: Member(self.fields[i].name, self._c(f"m{i}"), self._c(f"k{i}"), text) for i in self._timestamps}
+        # How numbers are written is looked up only where their types leave it open.
+        plain = {i: Member(self.fields[i].name, self._c(f"m{i}"), self._c(f"k{i}"), text) for i in self._timestamps}
+        df = fence(df, **{n(f"l{i}"): F.when(m.is_ambiguous, m.literal()) for i, m in plain.items()})
+        raw = {i: Member(m.name, m.value, m.kind, text, literal=self._c(f"l{i}")) for i, m in plain.items()}
         df = fence(df, **{n(f"d{i}"): raw[i].as_decimal() for i in self._timestamps})
         stage = {}
         for i, f in enumerate(self.fields):

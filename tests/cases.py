@@ -104,4 +104,14 @@ CASES = [
     # Instants are never rounded up over midnight.
     (57, message({"event_timestamp": "1614556799.9999999999999999999", "date": '"2021-02-28"'}), None),
     (58, message({"column_2": '"2021-03-01T12:00:00Z\\n"'}), "type_mismatch"),
+    (59, message({"event_timestamp": "1.61455679999999999999e9", "date": '"2021-02-28"'}), None),
+    (60, message({"event_timestamp": "1.6145567999999999999999999999999999999999e9", "date": '"2021-02-28"'}), None),
+    (61, message({"event_timestamp": "16145567999999999999999999999999999999999999999999e-40", "date": '"2021-02-28"'}), None),
+    (62, message({"event_timestamp": "-1e-30", "date": '"1969-12-31"'}), None),
+    (63, message({"event_timestamp": "1e-99999999999", "date": '"1970-01-01"'}), None),
+    (64, message({"event_timestamp": "1.6145568e+9"}), None),
+    # Numbers of any length are valid JSON.
+    (65, message({}, extra={"many": "7" * 1200, "fine": "0." + "3" * 2000, "text": '"' + "5" * 2000 + '"'}), None),
+    (66, message({"event_version": "1" * 1200}), "type_mismatch"),
+    (67, message({"event_timestamp": "1614556799." + "9" * 1500, "date": '"2021-02-28"'}), None),
 ]
