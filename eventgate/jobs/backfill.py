@@ -53,3 +53,7 @@ def daily_sales_all_sources(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("a").cast("bigint").alias("n_archive"),
         revenue(F.col("column_1")).alias("revenue"),
     )
+
+
+def reexported_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    return BF.reexported_files(Tables(spark, folder).archive_lines())

@@ -63,6 +63,13 @@ class Tables:
         """Catalogue keys that are valid and whose default subscription exists."""
         return ingested_keys(self.plans)
 
+    def subscribed(self) -> dict[str, list[Schema]]:
+        """The schemas of all ingested keys by subscription, so that each is parsed once for all of them."""
+        out: dict[str, list[Schema]] = {}
+        for plan in self.ingested():
+            out.setdefault(plan.subscription, []).append(plan.schema)
+        return out
+
     def ingest(self, key: str, *, tz: str = "UTC", **kw) -> Ingested:
         s = self.schema(key)
         return ingest(self.messages(s.default_subscription), s, tz=tz, **kw)

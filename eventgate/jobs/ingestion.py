@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ..plans.catalogue import consumer_specs, ingest_catalogue, validate_catalogue
 from ..plans.reports import route_shared_subscription
 from ..sinks.dedup import append_new_messages
-from ..sinks.tables import append_rejects, append_table, read_rejects, read_table, replace_partition
+from ..sinks.erase import erase_rows
+from ..sinks.tables import REJECTS_SCHEMA, append_rejects, append_table, read_rejects, read_table, replace_partition, table_schema
+from ..plans import visits
 from ..plans.ingest import ingest
-from .common import Tables
+from .common import Tables, union_all
 
 
 def ingest_key(spark: SparkSession, folder: str, key: str, *, tz: str = "UTC", on_error: str = "quarantine") -> DataFrame:
@@ -78,6 +80,46 @@ def ingest_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_catalogue(spark, t.schemas, t.subscriptions(), t.messages, run)
 
 
+def erase_user_from(t: Tables, run: str, user: str) -> None:
+    """Erase a user's rows from all tables of ``run`` and every reject whose payload names the user."""
+    for p in t.ingested():
+        if "user_id" in p.schema.names:
+            path = f"{run}/{p.key}"
+            erase_rows(t.spark, path, table_schema(p.schema), f"{run}/_erased/{p.key}", F.col("user_id") == user)
+    named = F.contains(F.col("value"), F.lit(user.encode()))
+    erase_rows(t.spark, f"{run}/rejects", REJECTS_SCHEMA, f"{run}/_erased/rejects", named, "schema_key")
+
+
+def erase_user(spark: SparkSession, folder: str, user: str = "u-5a1d0e7b9c3f2468") -> DataFrame:
+    """Ingest the catalogue, erase one user (by default the load-test account) and report per key what went and what is left."""
+    t = Tables(spark, folder)
+    run = t.run_folder("erase-user")
+    before = ingest_catalogue(spark, t.schemas, t.subscriptions(), t.messages, run).where("status = 'ingested'")
+    erase_user_from(t, run, user)
+    rejects = {r["schema_key"]: r["count"] for r in read_rejects(spark, f"{run}/rejects").groupBy("schema_key").count().collect()}
+    rows = []
+    for r in before.collect():
+        kept, left = read_table(spark, f"{run}/{r['schema_key']}", t.schema(r["schema_key"])).count(), rejects.get(r["schema_key"], 0)
+        rows.append((r["schema_key"], r["n_accepted"] - kept, kept, r["n_rejected"] - left, left))
+    return spark.createDataFrame(rows, "schema_key string, n_erased bigint, n_kept bigint, n_rejects_erased bigint, n_rejects_kept bigint")
+
+
+def _views(t: Tables) -> DataFrame:
+    return t.ingest("page_view_v1").accepted.select("message_id", "user_id", "event_timestamp", "page_url")
+
+
+def page_view_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.page_view_sessions(_views(Tables(spark, folder)))
+
+
+def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted sale of both schema versions with the page that its buyer viewed last."""
+    t = Tables(spark, folder)
+    sales = union_all([t.ingest(key).accepted.select(F.lit(key).alias("schema_key"), "message_id", "user_id", F.col("event_timestamp").alias("sold_at"))
+                       for key in ("sale_complete_v1", "sale_complete_v2")])
+    return visits.attribute_sales(sales, _views(t))
+
+
 def validate_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:
     return validate_catalogue(Tables(spark, folder).catalogue())
 

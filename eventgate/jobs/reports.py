@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import reports as R
+from ..plans.drafts import draft_fields
 from .common import Tables, union_all
 
 
@@ -80,6 +81,37 @@ def acceptance_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _per_subscription(t: Tables, build) -> DataFrame:
+    """One frame per subscription, built from its messages and all schemas that read them."""
+    return union_all([build(t.messages(name), schemas) for name, schemas in t.subscribed().items()])
+
+
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _per_subscription(Tables(spark, folder), R.rejects_by_reason)
+
+
+def rejects_by_producer_app(spark: SparkSession, folder: str) -> DataFrame:
+    return _per_subscription(Tables(spark, folder), R.rejects_by_producer_app)
+
+
+def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand undeliverable messages to the dead-letter topics of their subscriptions, one folder for each topic."""
+    t = Tables(spark, folder)
+    topics = t.subscriptions().where("dead_letter_topic IS NOT NULL").select("subscription", "dead_letter_topic")
+    named = {r["subscription"]: r["dead_letter_topic"] for r in topics.collect()}
+    letters = [R.undeliverable(t.messages(name), schemas).withColumn("dead_letter_topic", F.lit(named[name]))
+               for name, schemas in t.subscribed().items() if name in named]
+    columns = ["dead_letter_topic", "subscription", "message_id", "value", "n_deliveries", "first_received_at"]
+    if not letters:
+        return t.messages().where("false").select(F.lit("").alias(columns[0]), *columns[1:4], F.lit(0).cast("bigint").alias(columns[4]), F.col("received_at").alias(columns[5]))
+    out = t.run_folder("dead-letters")
+    union_all(letters).write.partitionBy("dead_letter_topic").parquet(out)
+    return spark.read.schema(union_all(letters).schema).parquet(out).select(columns)
+
+
+def draft_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """A draft for every subscription that no catalogue key reads by default."""
     t = Tables(spark, folder)
-    return R.reject_reason_counts(_per_ingested_key(t, lambda p: t.ingest(p.key).rejected))
+    covered = {s.default_subscription for s in t.schemas.values()}
+    orphans = [r["subscription"] for r in t.subscriptions().select("subscription").collect() if r["subscription"] not in covered]
+    return draft_fields(t.messages().where(F.col("subscription").isin(orphans)))

@@ -30,6 +30,23 @@ def archive_day(path: Column) -> Column:
     return F.try_to_date(F.regexp_extract(path, ARCHIVE_DAY, 1), "yyyy-MM-dd")
 
 
+def reexported_files(lines: DataFrame) -> DataFrame:
+    """Per file its lines and, in ``same_as``, the least path that holds the same lines in the same folder.
+
+    The least path itself has null there, so files with null hold every export once.  Files are
+    matched by fingerprints that don't depend on the order of rows, then compared line by line.
+    """
+    line = F.struct("line_no", "line")
+    files = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(F.xxhash64(line).cast("decimal(38,0)")).alias("total"), F.bit_xor(F.xxhash64("line", "line_no")).alias("mix"))
+    alike = [F.regexp_extract("path", "(?s)^(.*/)", 1).alias("folder"), "n_lines", "total", "mix"]
+    first = files.groupBy(*alike).agg(F.min("path").alias("first"), F.count(F.lit(1)).alias("files")).where("files > 1").drop("files")
+    matched = files.select("path", *alike).join(first, ["folder", "n_lines", "total", "mix"]).where("path <> first").select("path", "first", "n_lines")
+    originals = lines.select(F.col("path").alias("first"), "line_no", "line")
+    same = lines.join(matched, "path").join(originals, ["first", "line_no", "line"]).groupBy("path", "first", "n_lines").agg(F.count(F.lit(1)).alias("equal"))
+    return files.select("path", "n_lines").join(same.where("equal = n_lines").select("path", F.col("first").alias("same_as")), "path", "left")
+
+
 def ingest_archive(lines: DataFrame, schema: Schema, *, tz: str = "UTC") -> Ingested:
     """Gate the lines of ``schema``'s folder; rows keep ``path`` and ``line_no``."""
     own = lines.where(archive_key(F.col("path")) == F.lit(schema.key))

@@ -28,8 +28,12 @@ class Ingested:
     rejected: DataFrame
 
 
-def _strict_filter(reason):
-    message = F.concat(F.lit("message stops the strict ingestion: "), reason)
+#: Begins the error of a strict run, before the schema key and the reason.
+STOPPED = "message stops the strict ingestion"
+
+
+def _strict_filter(reason, key: str):
+    message = F.concat(F.lit(f"{STOPPED} of {key}: "), reason)
     return F.when(reason.isin(*RAISING), F.raise_error(message)).otherwise(reason.isNull())
 
 
@@ -64,7 +68,7 @@ def ingest(
     fields = [F.col("__eg_row")[f.name].alias(f.name) for f in schema.fields]
     keep_cols = [F.col(c) for c in keep]
     if on_error == "fail":
-        accepted = gated.where(_strict_filter(reason)).select(*keep_cols, *fields)
+        accepted = gated.where(_strict_filter(reason, schema.key)).select(*keep_cols, *fields)
     else:
         accepted = gated.where(reason.isNull()).select(*keep_cols, *fields)
     if reject_keep is None:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
 from ..operators.members import Evaluation
-from ..operators.parse import with_document
+from ..operators.parse import DOC, fence, with_document
+from ..operators.rules import RAISING
 from ..schema import Schema
 
 
@@ -42,7 +43,7 @@ def daily_page_views(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_views"),
         F.countDistinct("user_id").alias("n_users"),
-        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("total_duration_ms"),
+        F.coalesce(F.sum(F.col("duration_ms").cast("decimal(38,0)")).try_cast("bigint"), F.when(F.count("duration_ms") == 0, 0)).alias("total_duration_ms"),
     )
 
 
@@ -164,8 +165,8 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("schema_key", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def route_shared_subscription(messages: DataFrame, schemas: list[Schema], *, keep=("message_id", "received_at")) -> DataFrame:
-    """For each message, the keys (ascending) among ``schemas`` whose gate accepts it.
+def judge_versions(messages: DataFrame, schemas: list[Schema]) -> DataFrame:
+    """Add ``verdicts``: for each schema, by key, its key and the ``reason`` it rejects the message for.
 
     The message is parsed once; each schema's rules then run over the same document.
     """
@@ -173,6 +174,41 @@ def route_shared_subscription(messages: DataFrame, schemas: list[Schema], *, kee
     evs = [Evaluation(s) for s in sorted(schemas, key=lambda s: s.key)]
     for ev in evs:
         df = ev.prepare(df)
-    flags = [(ev.schema.key, ev.reason().isNull()) for ev in evs]
-    accepted_by = F.array_remove(F.array(*[F.when(c, F.lit(k)).otherwise(F.lit("")) for k, c in flags]), "")
-    return df.select(*keep, accepted_by.alias("accepted_by"))
+    verdicts = F.array(*[F.struct(F.lit(ev.schema.key).alias("schema_key"), ev.reason().alias("reason")) for ev in evs])
+    return fence(df, verdicts=verdicts)
+
+
+def route_shared_subscription(messages: DataFrame, schemas: list[Schema], *, keep=("message_id", "received_at")) -> DataFrame:
+    """For each message, the keys (ascending) among ``schemas`` whose gate accepts it."""
+    accepting = F.filter("verdicts", lambda v: v["reason"].isNull())
+    return judge_versions(messages, schemas).select(*keep, F.transform(accepting, lambda v: v["schema_key"]).alias("accepted_by"))
+
+
+def undeliverable(messages: DataFrame, schemas: list[Schema]) -> DataFrame:
+    """Messages that no schema of their subscription can ever take, one row for each.
+
+    Under every schema their reason is one that stops a strict run.  Deliveries of the same
+    message are counted by their times of receipt, so a row that was landed twice counts once.
+    """
+    hopeless = F.forall("verdicts", lambda v: F.coalesce(v["reason"].isin(*RAISING), F.lit(False)))
+    message = ["subscription", "message_id", "value"]
+    deliveries = judge_versions(messages, schemas).where(hopeless).select(*message, "received_at").distinct()
+    return deliveries.groupBy(*message).agg(F.count("received_at").alias("n_deliveries"), F.min("received_at").alias("first_received_at"))
+
+
+def rejects_by_producer_app(messages: DataFrame, schemas: list[Schema]) -> DataFrame:
+    """Per schema, reason and producing app: rejected messages, and those that no schema accepts.
+
+    The app is the string ``context.app`` of the payload, null where there is none.
+    """
+    app = F.try_variant_get(F.col(DOC), "$['context']['app']", "variant")
+    unclaimed = F.forall("verdicts", lambda v: v["reason"].isNotNull())
+    judged = judge_versions(messages, schemas).select(
+        F.when(F.schema_of_variant(app) == "STRING", F.try_variant_get(app, "$", "string")).alias("app"), unclaimed.alias("unclaimed"), F.inline("verdicts"))
+    return judged.where(F.col("reason").isNotNull()).groupBy("schema_key", "reason", "app").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("unclaimed"), True)).alias("n_unclaimed"))
+
+
+def rejects_by_reason(messages: DataFrame, schemas: list[Schema]) -> DataFrame:
+    """Per schema and reason the number of rejected messages of a subscription that the schemas share."""
+    return reject_reason_counts(judge_versions(messages, schemas).select(F.inline("verdicts")).where(F.col("reason").isNotNull()))

@@ -23,8 +23,9 @@ DECLARED_TYPES: dict[str, T.DataType] = {
     "DATE": T.DateType(),
 }
 
-# The four envelope fields every event schema must declare.
-ENVELOPE = ("event_timestamp", "event_name", "event_version", "date")
+# The four envelope fields every event schema must declare, and their usual types.
+ENVELOPE_TYPES = {"event_timestamp": "TIMESTAMP", "event_name": "STRING", "event_version": "INTEGER", "date": "DATE"}
+ENVELOPE = tuple(ENVELOPE_TYPES)
 
 # Job names are this prefix, the key with hyphens for underscores, and this suffix.
 JOB_PREFIX = "ingest-"

@@ -68,10 +68,15 @@ def append_table(
     df.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def table_schema(schema: Schema, keep: T.StructType | None = None) -> T.StructType:
+    """Columns of an accepted-rows table: what was kept of each message (its id), then the declared fields."""
+    fields = list(keep.fields) if keep is not None else [T.StructField("message_id", T.LongType(), True)]
+    return T.StructType(fields + list(schema.struct().fields))
+
+
 def read_table(spark: SparkSession, path: str, schema: Schema, keep: T.StructType | None = None) -> DataFrame:
     """Read an accepted-rows table back with the declared types; ``date`` comes from the folders."""
-    fields = list(keep.fields) if keep is not None else [T.StructField("message_id", T.LongType(), True)]
-    full = T.StructType(fields + list(schema.struct().fields))
+    full = table_schema(schema, keep)
     names = [f.name for f in full.fields]
     return spark.read.schema(full).parquet(path).select(*names)
 

@@ -53,7 +53,7 @@ def spread(df: DataFrame, partitions: int, keys: tuple[str, ...]) -> DataFrame:
 
 def read_messages(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     subscription: str | None = None,
     *,
     streaming: bool = False,
@@ -61,20 +61,25 @@ def read_messages(
     columns: list[str] | None = None,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
+    schema: T.StructType | None = MESSAGE_SCHEMA,
     **options,
 ) -> DataFrame:
     """Landed messages with a declared schema, as a batch or as a stream.
 
+    Give no ``schema`` for sources that have their own, such as a broker's; all that
+    ingestion needs is a binary column ``value``.
     ``subscription`` keeps one subscription's rows; the filter reaches the Parquet scan.
     Payload bytes are never touched.  A stream picks up files landing in ``path``
     later; ``max_files_per_trigger`` bounds each micro-batch.  ``partitions`` shuffles a
     batch over that many tasks, which helps where one file would keep most cores idle.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
+    reader = reader.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(path)
+    df = reader.load(path) if path else reader.load()
     if subscription is not None:
         df = df.where(F.col("subscription") == F.lit(subscription))
     if columns is not None:
