@@ -21,10 +21,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,7 @@ from eventgate.llm.storage import read_table, stored
 
 GIANT = 1 << 16
 CHUNK = 1 << 14
+ROWS = 200
 Span = tuple[int, int]
 
 
@@ -48,7 +50,7 @@ class PieceModel:
         self.score = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
-        self.stay_apart = lru_cache(1 << 18)(self._stay_apart)
+        self.stay_apart = lru_cache(1 << 16)(self._stay_apart)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the two pieces' text gives the two pieces again."""
@@ -140,12 +142,21 @@ def _transfers(batches: Iterator[pd.DataFrame], model_file: str) -> Iterator[pd.
         yield pd.DataFrame({"digest": batch["digest"], "n": batch["n"], "ends": [m.shape[1] for m in found], "weights": [m.astype("float32").tobytes() for m in found]})
 
 
+def running(matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """Products of the first matrix with all up to each one, combined in a tree: neighbours first."""
+    if len(matrices) < 2:
+        return matrices
+    pairs = running([combine(a, b) for a, b in zip(matrices[::2], matrices[1::2])])
+    between = [combine(before, matrix) for before, matrix in zip(pairs, matrices[2::2])]
+    return [matrices[0], *chain.from_iterable(zip(pairs, between)), *pairs[len(between):]]
+
+
 def best_states(matrices: list[np.ndarray]) -> list[int]:
     """The state at the end of each chunk on the best path through all of them.
 
     The last state of a text is the one that ends with it: pieces there end nowhere else.
     """
-    sums = list(accumulate(matrices, combine))
+    sums = running(matrices)
     at, path = int(sums[-1][0].argmax()), []
     for before, matrix in zip([None, *sums[:-1]][::-1], matrices[::-1]):
         path.append(at)
@@ -185,28 +196,40 @@ def encode_giants(texts: DataFrame, model_file: str, chunk: int = CHUNK) -> Data
     parts = stored(cut.repartition(tasks, "digest", "n"), "piece-chunks")
     matrices = parts.mapInPandas(lambda it: _transfers(it, model_file), "digest string, n int, ends int, weights binary")
     states = matrices.groupBy("digest").applyInPandas(_scan, "digest string, n int, came int, went int")
-    # Chunks are small but take long, so they are dealt to all tasks whatever their bytes.
-    ids = parts.join(states, ["digest", "n"]).repartition(tasks, "digest", "n").mapInPandas(lambda it: _traces(it, model_file), "digest string, n int, ids array<int>")
+    # Chunks are small but take long, so they are dealt to all tasks whatever their bytes: by
+    # a hash, as Spark would leave out a shuffle by the keys of the join.
+    ids = parts.join(states, ["digest", "n"]).repartition(tasks, F.xxhash64("digest", "n")).mapInPandas(lambda it: _traces(it, model_file), "digest string, n int, ids array<int>")
     return ids.groupBy("digest").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda x: x["ids"])).alias("token_ids"))
 
 
-def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", giant: int = GIANT, chunk: int = CHUNK) -> DataFrame:
-    """Adds ``token_ids`` to every document.  Texts of more than ``giant`` characters are split."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        texts, found, library = texts.fillna(""), {}, load(model_file).library
-        for text in texts.unique():  # one text at a time: lists of Python integers are large
-            found[text] = np.array(library.encode(text), dtype="int32")
-        return pd.Series([found[text] for text in texts], dtype=object)
+def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, text_col: str, into: str | None) -> Iterator[pa.RecordBatch]:
+    """The rows with their ids and, if asked for, the text that these stand for; few rows at a time."""
+    library = load(model_file).library
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            ids = [np.array(library.encode(text or ""), "int32") for text in rows.column(text_col).to_pylist()]
+            columns = dict(zip(rows.schema.names, rows.columns))
+            columns["token_ids"] = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype("int32"), np.concatenate(ids))
+            if into:
+                columns[into] = pa.array([library.decode(found.tolist()) for found in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", giant: int = GIANT, chunk: int = CHUNK, decoded: str | None = None) -> DataFrame:
+    """Adds ``token_ids`` to every document.  Texts of more than ``giant`` characters are split.
 
-    encode = encode.asNondeterministic()  # else Spark encodes again for every later use of the ids
-    docs = docs.drop("token_ids")
-    text = F.col(text_col)
+    ``decoded`` names a column for the text that the ids stand for.  Columns of these names are replaced.
+    """
+    docs = docs.drop("token_ids", *([decoded] if decoded else []))
+    text, row = F.col(f"`{text_col}`"), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     large = F.coalesce(F.char_length(text) > giant, F.lit(False))
-    giants = docs.where(large).withColumn("_digest", F.sha2(text, 256))
-    texts = giants.groupBy(F.col("_digest").alias("digest")).agg(F.first(text).alias("text"))
-    encoded = encode_giants(texts, model_file, chunk).withColumnRenamed("digest", "_digest")
-    return docs.where(~large).withColumn("token_ids", encode(text)).unionByName(giants.join(encoded, "_digest").drop("_digest"))
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    usual = docs.where(~large).mapInArrow(lambda it: _encoded(it, model_file, text_col, decoded), T.StructType([*docs.schema.fields, *added]))
+    giants = docs.where(large).select(row.alias("row"), F.sha2(text, 256).alias("digest"))
+    texts = giants.groupBy("digest").agg(F.first(F.col("row")[text_col]).alias("text"))
+    found = giants.join(encode_giants(texts, model_file, chunk), "digest").select("row.*", "token_ids")
+    return usual.unionByName(decode_documents(found, model_file, decoded) if decoded else found)
 
 
 def decode_documents(docs: DataFrame, model_file: str, into: str = "decoded") -> DataFrame:
@@ -220,7 +243,7 @@ def decode_documents(docs: DataFrame, model_file: str, into: str = "decoded") ->
 
 def encoded_and_back(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document its ids, their number and whether decoding gives the text again."""
-    both = decode_documents(encode_documents(docs.select("doc_id", "text"), model_file), model_file)
+    both = encode_documents(docs.select("doc_id", "text"), model_file, decoded="decoded")
     return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"), "token_ids")
 
 

@@ -1,8 +1,14 @@
-"""Intermediate tables of the operators, kept in the cluster's shared folder."""
+"""Tables of the operators, kept in the cluster's shared folder, and work on them in small batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventgate.session import new_run_folder, table_path
 
@@ -20,3 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Texts that a task holds as Python objects at once.
+ROWS = 500
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: T.StructType | str) -> DataFrame:
+    """``mapInPandas`` with batches of ``ROWS`` rows, so that long texts take little memory."""
+    kinds = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(kinds)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.slice(at, ROWS).to_pandas() for batch in batches for at in range(0, batch.num_rows, ROWS))
+        for frame in function(frames):
+            yield pa.RecordBatch.from_pandas(frame, arrow, preserve_index=False)
+
+    return df.mapInArrow(run, kinds)
