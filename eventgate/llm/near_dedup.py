@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from eventgate.llm.bloom import flag_possible, join_few
 from eventgate.llm.components import connected
-from eventgate.llm.storage import read_table, stored
+from eventgate.llm.storage import map_texts, read_table, stored
 from eventgate.llm.word_hashes import mix, word_hashes
 
 SHINGLE = 5
@@ -74,7 +74,7 @@ def _count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in shingles(batch["text"]):
             group.append(found)
             size += len(found)
-            if size > CELLS:
+            if size > CELLS // 4:
                 counts += np.bincount(_cell(np.concatenate(group)), minlength=CELLS)
                 group, size = [], 0
         if group:
@@ -100,7 +100,7 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     Tasks' sketches are added in a tree, ``FAN_IN`` at a time.  Rare shingles make every
     cell's count about the same, up to a few times its root; such cells have rank 0.
     """
-    sketch = docs.select("text").mapInPandas(_count_cells, "counts binary")
+    sketch = map_texts(docs.select("text"), _count_cells, "counts binary")
     parts = sketch.rdd.getNumPartitions()
     while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
@@ -131,7 +131,7 @@ def _features(docs: DataFrame, ranks) -> DataFrame:
                 rows.append((n, rare, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys, found[:first]))
             yield pd.DataFrame(rows, columns=["n", "rare", "digest", "keys", "first"]).assign(id=batch["id"])
 
-    return docs.mapInPandas(describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("rare", T.DoubleType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
+    return map_texts(docs, describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("rare", T.DoubleType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
                                                     T.StructField("first", T.ArrayType(T.LongType())), T.StructField("id", docs.schema["id"].dataType)]))
 
 
@@ -164,7 +164,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks) -> DataFrame:
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     # Both joins read one shuffle of these sets, so they aren't written to a table first.
-    found = join_few(docs, wanted, "id", "inner").mapInPandas(sets, T.StructType([docs.schema["id"], T.StructField("tokens", T.BinaryType())]))
+    found = map_texts(join_few(docs, wanted, "id", "inner"), sets, T.StructType([docs.schema["id"], T.StructField("tokens", T.BinaryType())]))
     left, right = (found.select(F.col("id").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
     return pairs.join(right, "b").join(left, "a").where(similar("a_tokens", "b_tokens")).select("a", "b")
 
@@ -268,7 +268,7 @@ def _links_to_large(asked: DataFrame, large: DataFrame, members: DataFrame, rows
     queries = stored(asked.join(homes, "to").join(members, "grp").where("component <> home").select("id", "n", "to"), "group-queries")
     inside = stored(queries.select("to").distinct().join(members.withColumnRenamed("grp", "to"), "to").select("to", "id"), "group-members")
     needed = stored(queries.select("id").unionByName(inside.select("id")).distinct(), "group-documents")
-    sets = stored(join_few(rows, needed, "id", "inner").mapInPandas(listed, T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))])), "group-sets")
+    sets = stored(map_texts(join_few(rows, needed, "id", "inner"), listed, T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))])), "group-sets")
     union = sets.join(inside, "id").select("to", F.explode("tokens").alias("token")).distinct()
     held = sets.join(queries, "id").select("id", "n", "to", F.explode("tokens").alias("token")).join(union, ["to", "token"])
     let_in = held.groupBy("id", "to", "n").agg(F.count("*").alias("overlap")).where(F.col("overlap") * 100 >= F.col("n") * SIMILAR)

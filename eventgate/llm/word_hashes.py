@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Bytes that are hashed together; words that go on in the next slice are carried over.
-SLICE = 1 << 21
+SLICE = 1 << 19
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.array([chr(b).isalnum() or b in (39, 95) or b >= 128 for b in range(256)])
 #: Every byte belongs to a class, 0 for white space; a word ends where the class changes.
