@@ -126,12 +126,21 @@ class _Page(HTMLParser):
         if tag in CLOSES:
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i][0] in CLOSES[tag]:
-                    del self.open[i:]
+                    self._close(i)
                     break
                 if self.open[i][0] in CONTAINERS or self.open[i][0] in ("ul", "ol", "dl", "table"):
                     break
-        _, path, mark = self.open[-1]
         named = dict(attrs)
+        if tag == "a":
+            # A link ends where the next anchor begins; one without an address is only a place.
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] == "a":
+                    del self.open[i]
+                    self.links -= 1
+                    break
+            if "href" not in named:
+                return
+        _, path, mark = self.open[-1]
         if tag in CONTAINERS:
             path += "/" + ".".join([tag, *sorted(set(re.findall(r"[a-z]+", (named.get("class") or "").lower())))])
         self.links += tag == "a"
@@ -146,6 +155,11 @@ class _Page(HTMLParser):
                 self.rank = max(self.rank, _rank(path))
         self.open.append((tag, path, mark))
 
+    def _close(self, i: int) -> None:
+        """Close an open element and all within it, links included."""
+        self.links -= sum(x[0] == "a" for x in self.open[i:])
+        del self.open[i:]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -155,8 +169,7 @@ class _Page(HTMLParser):
             self.end_block()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[i:])
-                del self.open[i:]
+                self._close(i)
                 break
 
     def handle_data(self, data: str) -> None:

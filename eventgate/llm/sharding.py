@@ -128,7 +128,8 @@ def write_shards(docs: DataFrame, path: str, dims: Sequence[str] = ("source", "l
         .select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ("shard", "slot")), F.col("slot").cast("long").alias("slot"), "shard")
         .write.partitionBy("shard").parquet(path)
     )
-    return docs.sparkSession.read.parquet(path)
+    schema = T.StructType([*(f for f in docs.schema.fields if f.name not in ("shard", "slot")), T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def shard_layout(spark, folder: str) -> DataFrame:

@@ -189,6 +189,20 @@ def test_article_of_a_page_without_optional_tags():
     assert _article("<head><title>T</title><body><p>A long article.") == "A long article."
 
 
+def test_unclosed_anchors_do_not_make_the_article_a_link():
+    text = "A long enough article about nothing. " * 5
+    for anchor in ("<a name=top>", "<p><a href=/home>Home</p>", "<a href=/home>Home<a name=x>"):
+        assert text.strip() in _article(f"<html><body>{anchor}<div class=story><p>{text}</p></div><div class=box>note</div></body></html>")
+
+
+def test_empty_tables_give_empty_results(spark, docs, scratch):
+    none = docs.limit(0)
+    assert sharding.write_shards(none, f"{scratch}/none").count() == 0
+    assert mixing.mix_amounts(none).count() == 0
+    assert near_dedup.near_groups(none).count() == 0
+    assert exact_dedup.exact_groups(none).count() == 0
+
+
 def test_rules_come_before_the_list(spark):
     urls = [None, "no scheme", "http://A.Example.net/en/1", "http://x.net", "https://www.listed.org/a/?utm_source=x#top", "http://listed.org/b"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, rule string")
