@@ -186,16 +186,16 @@ def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
     """Pairs of groups that the token-group matrix lets through, and the documents in them."""
     placed = join_few(nodes.select("id", "n", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
     rest = (F.col("n") - F.col("nth")) / F.col("n")
-    matrix = placed.select("id", "grp", "n", F.posexplode("first").alias("nth", "token")).select("id", "grp", "token", rest.alias("rest"))
+    matrix = placed.select("id", "grp", "n", F.posexplode("first").alias("nth", "token")).select("id", "grp", "n", "token", rest.alias("rest"))
     shared = stored(matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token"), "shared-tokens")
     entries = stored(flag_possible(matrix, "token", shared).where("_may").drop("_may"), "token-entries")
-    cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest")), "token-groups")
+    cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest"), F.min("n").alias("n")), "token-groups")
     other = cells.select("token", F.col("grp").alias("other"), F.col("rest").alias("other_rest"))
     met = cells.join(other, "token").where("grp < other").groupBy("grp", "other").agg(
-        F.count("*").alias("overlap"), F.max("rest").alias("rest"), F.max("other_rest").alias("other_rest"))
-    needs = placed.groupBy("grp").agg(F.ceil(F.min("n") * SIMILAR / 100).alias("need"))
-    small = stored(needs.where(F.col("need") < OVERLAP), "small-groups")
-    passed = met.where(_enough_left("rest", "other_rest")).join(small, "grp", "left").where(F.col("overlap") >= F.coalesce("need", F.lit(OVERLAP)))
+        F.count("*").alias("overlap"), F.max("rest").alias("rest"), F.max("other_rest").alias("other_rest"), F.min("n").alias("n"))
+    # Documents with very few shingles can't share more than they have.
+    needed = F.least(F.lit(OVERLAP), F.ceil(F.col("n") * SIMILAR / 100))
+    passed = met.where(_enough_left("rest", "other_rest") & (F.col("overlap") >= needed))
     passed = stored(passed.select("grp", "other"), "open-groups")
     opened = passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct()
     most = entries.groupBy("id", "grp").agg(F.max("rest").alias("rest"))
