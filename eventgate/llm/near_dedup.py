@@ -10,8 +10,9 @@ or more.  The result is the connected component of every document.
 3. The token-group matrix holds, for each group, the union of its documents' tokens.
    Shingles are ranked, rare ones first.  Linked documents share ``OVERLAP`` of their
    first ``n / 4 + OVERLAP`` tokens, so only those are stored, and two groups that
-   share fewer can't have a link between them.  Nor can they if the first token they
-   share comes so late that too little is left.
+   share fewer can't have a link between them.  The first token that two linked documents
+   share comes early in one of them, or too little would be left.  Only such tokens make
+   pairs of groups; pages that have no more than a template in common make none.
 4. Groups that pass this bound are opened, and their documents are compared exactly.
 
 No link is lost: every step but the first comparison only leaves out pairs that can't be
@@ -44,6 +45,8 @@ KEYS = 4
 CELLS = 1 << 21
 FAN_IN = 32
 SAMPLE = 6
+#: Of two similar sets, one has at least this part of itself left at the first token they share.
+EARLY = 2 * SIMILAR / (100 + SIMILAR)
 BLOCK = 128
 RARE = 1 << 56  # tokens below this have rank 0
 #: Unrelated factors, so that the order of the words in a shingle counts.
@@ -182,6 +185,27 @@ def _family_pairs(nodes: DataFrame) -> DataFrame:
     return joined.where((F.col("id") != F.col("b")) & _may_be_similar("n", "m")).select(F.col("id").alias("a"), "b").distinct()
 
 
+def early_pairs(cells: DataFrame) -> DataFrame:
+    """Pairs ``grp, other`` of groups that share a token at which documents of both can still be similar.
+
+    ``cells`` has, for each token and group, the largest ``rest`` and the sizes ``n`` to
+    ``most`` of the documents with that token.
+    """
+    other = cells.select("token", *(F.col(c).alias(f"other_{c}") for c in ("grp", "rest", "n", "most")))
+    sizes = (F.col("most") * 100 >= F.col("other_n") * SIMILAR) & (F.col("other_most") * 100 >= F.col("n") * SIMILAR)
+    met = cells.where(F.col("rest") >= EARLY - 1e-6).join(other, "token").where((F.col("grp") != F.col("other_grp")) & sizes & _enough_left("rest", "other_rest"))
+    return met.select(F.least("grp", "other_grp").alias("grp"), F.greatest("grp", "other_grp").alias("other")).distinct()
+
+
+def _overlapping(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The pairs of groups that share as many first tokens as linked documents do."""
+    left = pairs.join(cells.select("grp", "token", "n"), "grp")
+    right = cells.select(F.col("grp").alias("other"), "token", F.col("n").alias("other_n"))
+    # Documents with very few shingles can't share more than they have.
+    needed = F.least(F.lit(OVERLAP), F.ceil(F.min(F.least("n", "other_n")) * SIMILAR / 100))
+    return left.join(right, ["other", "token"]).groupBy("grp", "other").agg(F.count("*").alias("overlap"), needed.alias("needed")).where("overlap >= needed").select("grp", "other")
+
+
 def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of groups that the token-group matrix lets through, and the documents in them."""
     placed = join_few(nodes.select("id", "n", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
@@ -189,14 +213,8 @@ def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFr
     matrix = placed.select("id", "grp", "n", F.posexplode("first").alias("nth", "token")).select("id", "grp", "n", "token", rest.alias("rest"))
     shared = stored(matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token"), "shared-tokens")
     entries = stored(flag_possible(matrix, "token", shared).where("_may").drop("_may"), "token-entries")
-    cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest"), F.min("n").alias("n")), "token-groups")
-    other = cells.select("token", F.col("grp").alias("other"), F.col("rest").alias("other_rest"))
-    met = cells.join(other, "token").where("grp < other").groupBy("grp", "other").agg(
-        F.count("*").alias("overlap"), F.max("rest").alias("rest"), F.max("other_rest").alias("other_rest"), F.min("n").alias("n"))
-    # Documents with very few shingles can't share more than they have.
-    needed = F.least(F.lit(OVERLAP), F.ceil(F.col("n") * SIMILAR / 100))
-    passed = met.where(_enough_left("rest", "other_rest") & (F.col("overlap") >= needed))
-    passed = stored(passed.select("grp", "other"), "open-groups")
+    cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.max("n").alias("most")), "token-groups")
+    passed = stored(_overlapping(stored(early_pairs(cells), "early-pairs"), cells), "open-groups")
     opened = passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct()
     most = entries.groupBy("id", "grp").agg(F.max("rest").alias("rest"))
     members = stored(join_few(most, opened, "grp", "inner").join(placed.select("id", "n"), "id"), "open-members")

@@ -209,3 +209,14 @@ def test_rules_come_before_the_list(spark):
     blocked = spark.createDataFrame([("http://listed.org/a",)], "url string")
     rows = url_filter.judge_urls(pages, [("block", "net/"), ("allow", "example.net/en/")], blocked).orderBy("page_id").collect()
     assert [(r["rule"], r["verdict"]) for r in rows] == [(None, "allow"), (None, "allow"), ("example.net/en/", "allow"), (None, "allow"), (None, "block"), (None, "allow")]
+
+
+def test_pages_that_share_only_a_template_are_not_paired(spark, monkeypatch):
+    template = " ".join(f"t{i}" for i in range(84))
+    pages = spark.createDataFrame([(i, " ".join(f"p{i}x{k}" for k in range(17)) + " " + template) for i in range(40)], "doc_id long, text string")
+    seen, early_pairs = [], near_dedup.early_pairs
+    monkeypatch.setattr(near_dedup, "early_pairs", lambda cells: seen.append((cells, early_pairs(cells))) or seen[-1][1])
+    assert all(r["doc_id"] == r["component_id"] for r in near_dedup.near_groups(pages).collect())
+    ((cells, pairs),) = seen
+    assert cells.groupBy("token").count().where("count = 40").count() > 0
+    assert pairs.count() == 0
