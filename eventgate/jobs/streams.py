@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 from ..plans.catalogue import STATUS_SCHEMA, IngestionError
 from ..plans.ingest import STOPPED, ingest
 from ..plans.reports import daily_sales, revenue
-from ..sinks.tables import REJECTS_SCHEMA, read_table
+from ..sinks.parts import date_files, merge_parts, read_parts, start_parts
+from ..sinks.tables import REJECTS_SCHEMA, read_table, table_schema
 from ..streaming.aggregates import ROCKSDB, hourly_sales, start_dedup, start_overwriting
 from ..streaming.ingest import StreamPaths, await_all, failures, start_ingest_stream
+from ..schema import Schema
 from ..session import path_kind
 from .common import Tables, union_all
 
@@ -119,6 +121,21 @@ def stream_strict_consumers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "schema_key string, halted boolean, n_written bigint")
 
 
+def merge_streamed_table(messages: DataFrame, schema: Schema, root: str) -> DataFrame:
+    """Ingest a stream of messages into a table under ``root``, then merge the files of each date.
+
+    Returns ``date, n_rows, n_files_before, n_files_after``.  Later calls go on with the stream.
+    """
+    spark, path, columns = messages.sparkSession, f"{root}/{schema.key}", table_schema(schema)
+    _run_twice(lambda: [start_parts(ingest(messages, schema).accepted, path, f"{root}/_checkpoint", f"{schema.job_name}-parts")])
+    before = {r["date"]: r["n_files"] for r in date_files(spark, path).collect()}
+    merge_parts(spark, path, columns)
+    after = {r["date"]: r["n_files"] for r in date_files(spark, path).collect()}
+    files = spark.createDataFrame([(date, n, after[date]) for date, n in before.items()], "date date, n_files_before bigint, n_files_after bigint")
+    rows = read_parts(spark, path, columns).groupBy("date").agg(F.count("*").alias("n_rows"))
+    return rows.join(F.broadcast(files), "date").select("date", "n_rows", "n_files_before", "n_files_after")
+
+
 def _accepted_stream(t: Tables, key: str) -> DataFrame:
     s = t.schema(key)
     return ingest(t.message_stream(s.default_subscription), s).accepted
