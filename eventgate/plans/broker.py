@@ -6,7 +6,7 @@ are grouped aggregations with partial aggregation before every shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import nearest_rank
@@ -27,28 +27,16 @@ def redelivery_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _payload_digest(value: Column) -> list[Column]:
-    """A short stand-in for payload bytes: two independent hashes and the length."""
-    return [F.xxhash64(value).alias("__h1"), F.hash(value).alias("__h2"), F.octet_length(value).alias("__len")]
-
-
 def publisher_duplicates(messages: DataFrame) -> DataFrame:
     """Payloads published under more than one message id within a subscription.
 
-    Grouping is on the exact payload bytes, in two passes so that payloads are not
-    shuffled wholesale: first on (subscription, digest of the bytes) to find candidate
-    groups with several ids, then exactly on the bytes of the candidate rows only.
-    A digest collision can only add candidates, never merge different payloads.
-    Counts are partially aggregated before each shuffle.
+    Payloads are told apart by their SHA-256 digest and length, so their bytes never leave
+    the task that reads them, and counts are partially aggregated before each shuffle.
     """
-    digest = _payload_digest(F.col("value"))
-    keys = ["subscription", "__h1", "__h2", "__len"]
-    d = messages.select("subscription", "message_id", "value", *digest)
-    per_id = d.groupBy(*keys, "message_id").agg(F.count(F.lit(1)).alias("k"))
-    candidates = per_id.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ids")).where(F.col("__ids") > 1).select(*keys)
-    rows = d.join(candidates, keys, "left_semi")
-    exact = rows.groupBy("subscription", "value", "message_id").agg(F.count(F.lit(1)).alias("k"))
-    groups = exact.groupBy("subscription", "value").agg(
+    payload = ["subscription", "digest", "length"]
+    d = messages.select("subscription", "message_id", F.unhex(F.sha2("value", 256)).alias("digest"), F.octet_length("value").alias("length"))
+    per_id = d.groupBy(*payload, "message_id").agg(F.count(F.lit(1)).alias("k"))
+    groups = per_id.groupBy(*payload).agg(
         F.min("message_id").alias("first_message_id"),
         F.count(F.lit(1)).alias("n_ids"),
         F.sum("k").cast("bigint").alias("n_rows"),
