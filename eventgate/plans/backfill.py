@@ -148,7 +148,8 @@ def backfill_days(
             .partitionBy("dt").parquet(target)
         )
         if rejects is not None:
-            append_rejects(ing.rejected.withColumn("dt", F.lit(day)), rejects, schema.key)
+            # A folder for each day, so that a day that is written again has its rejects once.
+            ing.rejected.drop("schema_key").write.mode("overwrite").parquet(f"{rejects}/schema_key={schema.key}/dt={day}")
         spark.createDataFrame([(day, None)], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
         ran.append(day)
     return ran

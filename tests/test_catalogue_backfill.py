@@ -10,7 +10,7 @@ from eventgate.jobs import backfill as jobs
 from eventgate.jobs.broker import late_delivery_rejects
 from eventgate.jobs.common import Tables
 from eventgate.jobs.operators import discard_log_job
-from eventgate.plans.backfill import backfill_archive
+from eventgate.plans.backfill import backfill_archive, backfill_days
 from eventgate.plans.catalogue import IngestionError, ingest_catalogue
 from eventgate.schema import Schema
 from eventgate.sources.messages import ARCHIVE_SCHEMA, MESSAGE_SCHEMA, SUBSCRIPTION_SCHEMA
@@ -80,3 +80,14 @@ def test_late_rejects_are_counted_from_the_first_delivery(spark, data_dir):
         late = sum(r["received_at"] - first[p.subscription, r["message_id"]] > deadline[p.subscription] for r in bad)
         want[p.key] = (len(bad), len({r["message_id"] for r in bad}), late)
     assert {r[0]: tuple(r[1:]) for r in late_delivery_rejects(spark, tables.folder).collect()} == want
+
+
+def test_a_day_that_is_backfilled_again_has_its_rejects_once(spark, scratch):
+    lines = [(f"archive/a_v1/dt=2021-03-0{day}/f.jsonl", n, text) for day in (1, 2) for n, text in enumerate((GOOD, "[]", "{"), 1)]
+    table = spark.createDataFrame(lines, ARCHIVE_SCHEMA)
+    days = [dt.date(2021, 3, 1), dt.date(2021, 3, 2)]
+    # The second target has no record of any day, as after a stop before a day is recorded.
+    assert backfill_days(spark, table, Schema.of("a_v1", ENVELOPE), f"{scratch}/first", rejects=f"{scratch}/rejects", stop_after=1) == days[:1]
+    assert backfill_days(spark, table, Schema.of("a_v1", ENVELOPE), f"{scratch}/second", rejects=f"{scratch}/rejects") == days
+    rows = spark.read.parquet(f"{scratch}/rejects").select("schema_key", "dt", "line_no", "reason").collect()
+    assert Counter(map(tuple, rows)) == Counter(("a_v1", day, n, reason) for day in days for n, reason in ((2, "not_an_object"), (3, "malformed_json")))
