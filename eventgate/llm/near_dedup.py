@@ -11,8 +11,10 @@ or more.  The result is the connected component of every document.
    Shingles are ranked, rare ones first.  Linked documents share ``OVERLAP`` of their
    first ``n / 4 + OVERLAP`` tokens, so only those are stored, and two groups that
    share fewer can't have a link between them.  The first token that two linked documents
-   share comes early in one of them, or too little would be left.  Only such tokens make
-   pairs of groups; pages that have no more than a template in common make none.
+   share comes early in one of them, or too little would be left.  Every document also
+   stores all its tokens below a fixed value, so those that only one group has are known
+   not to be shared, wherever they stand, and count as gone too.  Only tokens with enough
+   left make pairs of groups; pages that have no more than a template in common make none.
 4. Groups that pass this bound are opened, and their documents are compared exactly.
 
 No link is lost: every step but the first comparison only leaves out pairs that can't be
@@ -49,6 +51,8 @@ SAMPLE = 6
 EARLY = 2 * SIMILAR / (100 + SIMILAR)
 BLOCK = 128
 RARE = 1 << 56  # tokens below this have rank 0
+#: Every document lists all its tokens below this, a quarter of the rare ones.
+SEEN = RARE // 4
 #: Unrelated factors, so that the order of the words in a shingle counts.
 _STEPS, _SEEDS = np.split(mix(np.arange(1, SHINGLE + KEYS + 1, dtype="uint64")) | np.uint64(1), [SHINGLE])
 
@@ -89,6 +93,10 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(counts), "int64")
 
 
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), "int64")
+
+
 def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(CELLS, dtype="int64")
     for batch in batches:
@@ -128,13 +136,14 @@ def _features(docs: DataFrame, ranks) -> DataFrame:
             rows = []
             for found in tokens(batch["text"], ranks.value):
                 n = len(found)
-                first = n - -(-SIMILAR * n // 100) + OVERLAP
+                seen = int(np.searchsorted(found, SEEN))
+                first = max(seen, n - -(-SIMILAR * n // 100) + OVERLAP)
                 keys = [int(mix(found.view("uint64") ^ seed).min().view("int64")) for seed in _SEEDS] if n else []
                 rare = np.searchsorted(found, RARE) / max(n, 1)
-                rows.append((n, rare, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys, found[:first]))
-            yield pd.DataFrame(rows, columns=["n", "rare", "digest", "keys", "first"]).assign(id=batch["id"])
+                rows.append((n, rare, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), keys, seen, found[:first]))
+            yield pd.DataFrame(rows, columns=["n", "rare", "digest", "keys", "seen", "first"]).assign(id=batch["id"])
 
-    return map_texts(docs, describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("rare", T.DoubleType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())),
+    return map_texts(docs, describe, T.StructType([T.StructField("n", T.LongType()), T.StructField("rare", T.DoubleType()), T.StructField("digest", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("seen", T.LongType()),
                                                     T.StructField("first", T.ArrayType(T.LongType())), T.StructField("id", docs.schema["id"].dataType)]))
 
 
@@ -145,7 +154,8 @@ def _may_be_similar(n: str, m: str):
 def _enough_left(rest: str, other_rest: str):
     """Whether two sets can be similar that share at most these parts of themselves.
 
-    A set shares nothing before its first token that any other group has.
+    A set shares neither what comes before its first token that any other group has, nor
+    the tokens below ``SEEN`` that no other group has.
     """
     return 100 / (1 / F.col(rest) + 1 / F.col(other_rest) - 1) >= SIMILAR - 1e-6
 
@@ -185,6 +195,22 @@ def _family_pairs(nodes: DataFrame) -> DataFrame:
     return joined.where((F.col("id") != F.col("b")) & _may_be_similar("n", "m")).select(F.col("id").alias("a"), "b").distinct()
 
 
+def token_entries(placed: DataFrame) -> DataFrame:
+    """``id, grp, n, token, rest`` for the first tokens that documents share with other groups.
+
+    ``rest`` is the part of the document that another can still share if this token is the
+    first they share: no earlier token, and none below ``SEEN`` that only one group has.
+    """
+    listed = placed.select("id", "grp", F.posexplode("first").alias("nth", "token"))
+    holders = Window.partitionBy("token")
+    several = listed.withColumn("low", F.min("grp").over(holders)).withColumn("high", F.max("grp").over(holders)).where("low < high").drop("low", "high")
+    shared = stored(several, "shared-tokens").join(placed.select("id", "n", "seen"), "id")
+    document, early = Window.partitionBy("id"), F.col("nth") < F.col("seen")
+    alone = F.col("seen") - F.count_if(early).over(document)
+    gone = F.when(early, alone + F.row_number().over(document.orderBy("nth")) - 1).otherwise(F.col("nth"))
+    return shared.select("id", "grp", "n", "token", ((F.col("n") - gone) / F.col("n")).alias("rest"))
+
+
 def early_pairs(cells: DataFrame) -> DataFrame:
     """Pairs ``grp, other`` of groups that share a token at which documents of both can still be similar.
 
@@ -208,11 +234,8 @@ def _overlapping(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs of groups that the token-group matrix lets through, and the documents in them."""
-    placed = join_few(nodes.select("id", "n", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
-    rest = (F.col("n") - F.col("nth")) / F.col("n")
-    matrix = placed.select("id", "grp", "n", F.posexplode("first").alias("nth", "token")).select("id", "grp", "n", "token", rest.alias("rest"))
-    shared = stored(matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("token"), "shared-tokens")
-    entries = stored(flag_possible(matrix, "token", shared).where("_may").drop("_may"), "token-entries")
+    placed = join_few(nodes.select("id", "n", "seen", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
+    entries = stored(token_entries(placed), "token-entries")
     cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.max("n").alias("most")), "token-groups")
     passed = stored(_overlapping(stored(early_pairs(cells), "early-pairs"), cells), "open-groups")
     opened = passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct()

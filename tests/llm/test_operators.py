@@ -220,3 +220,16 @@ def test_pages_that_share_only_a_template_are_not_paired(spark, monkeypatch):
     ((cells, pairs),) = seen
     assert cells.groupBy("token").count().where("count = 40").count() > 0
     assert pairs.count() == 0
+
+
+def test_pages_that_share_a_rare_passage_are_not_paired(spark, monkeypatch):
+    def words(name, count):
+        return " ".join(f"{name}x{k}" for k in range(count))
+
+    pages = spark.createDataFrame([(i, words(f"own{i}", 800) + " " + words(f"passage{i // 3}", 200)) for i in range(30)], "doc_id long, text string")
+    seen, early_pairs = [], near_dedup.early_pairs
+    monkeypatch.setattr(near_dedup, "early_pairs", lambda cells: seen.append((cells, early_pairs(cells))) or seen[-1][1])
+    assert all(r["doc_id"] == r["component_id"] for r in near_dedup.near_groups(pages).collect())
+    ((cells, pairs),) = seen
+    assert cells.groupBy("token").count().where("count = 3").count() > 0
+    assert pairs.count() == 0
