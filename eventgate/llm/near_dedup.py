@@ -93,32 +93,39 @@ def _unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(counts), "int64")
 
 
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(counts), "int64")
-
-
-def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sum(batches: Iterator[pd.DataFrame]) -> np.ndarray:
     total = np.zeros(CELLS, dtype="int64")
     for batch in batches:
         for counts in batch["counts"]:
-            total += _unpacked(counts)
-    yield pd.DataFrame({"counts": [zlib.compress(total.tobytes(), 1)]})
+            total += np.frombuffer(zlib.decompress(counts), "int64")
+    return total
+
+
+def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    yield pd.DataFrame({"counts": [zlib.compress(_sum(batches).tobytes(), 1)]})
+
+
+def _rank_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = _sum(batches)
+    usual = np.median(total)
+    ranks = np.clip(np.log2(np.maximum((total - usual) / (4 * np.sqrt(usual) + 4), 0.5)) + 1, 0, 60)
+    yield pd.DataFrame({"ranks": [ranks.astype("uint8").tobytes()]})
 
 
 def shingle_ranks(docs: DataFrame) -> np.ndarray:
     """For each cell of the sketch, by how much its count stands out.
 
-    Tasks' sketches are added in a tree, ``FAN_IN`` at a time.  Rare shingles make every
-    cell's count about the same, up to a few times its root; such cells have rank 0.
+    Tasks' sketches are added in a tree, ``FAN_IN`` at a time, and only the ranks, a byte
+    each, are collected.  Rare shingles make every cell's count about the same, up to a few
+    times its root; such cells have rank 0.
     """
     sketch = map_texts(docs.select("text"), _count_cells, "counts binary")
     parts = sketch.rdd.getNumPartitions()
     while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
         sketch = sketch.repartition(parts).mapInPandas(_add_counts, "counts binary")
-    total = sum((_unpacked(r["counts"]) for r in sketch.repartition(1).mapInPandas(_add_counts, "counts binary").collect()), np.zeros(CELLS, dtype="int64"))
-    usual = np.median(total)
-    return np.clip(np.log2(np.maximum((total - usual) / (4 * np.sqrt(usual) + 4), 0.5)) + 1, 0, 60).astype("uint8")
+    found = sketch.repartition(1).mapInPandas(_rank_cells, "ranks binary").first()
+    return np.frombuffer(found["ranks"], "uint8") if found else np.zeros(CELLS, dtype="uint8")
 
 
 def tokens(texts: pd.Series, ranks: np.ndarray) -> Iterator[np.ndarray]:
