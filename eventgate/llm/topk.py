@@ -26,6 +26,8 @@ from eventgate.llm.storage import read_table, stored
 
 BLOCK = 4096
 SCALE = 1024
+#: Parts of the data that are searched apart from each other.
+PARTS = 64
 #: Parts of each list that are read before the bounds are compared again.
 ROUNDS = (0.1, 0.4, 1.0)
 
@@ -105,11 +107,20 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
 
 
 def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The best ``k`` of each query over all blocks that follow each other with the same query block."""
+    asked, best = None, None
     for batch in batches:
         for pair in batch.itertuples():
             width = max(pair.width, pair.q_width)
             queries, vectors = _unpack(pair.q_ids, pair.q_width, pair.q_vectors, width), _unpack(pair.ids, pair.width, pair.vectors, width)
-            yield pd.DataFrame(block_top_k(*queries, *vectors, k), columns=["query_id", "vec_id", "score"])
+            found = pd.DataFrame(block_top_k(*queries, *vectors, k), columns=["query_id", "vec_id", "score"])
+            if pair.q_block == asked:
+                found = pd.concat([best, found]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+            elif best is not None:
+                yield best
+            asked, best = pair.q_block, found
+    if best is not None:
+        yield best
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCALE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -123,11 +134,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = SCAL
 
     data = _blocks(rows(vectors), scale, "vector-blocks")
     asked = _blocks(rows(queries).groupBy("id").agg(F.min("vector").alias("vector")).coalesce(1 + queries.count() // BLOCK), scale, "query-blocks")
-    # Every pair of blocks gets a row of its own on both sides: an ordinary join deals the pairs out.
-    data_blocks, query_blocks = ([r["block"] for r in side.select("block").collect()] for side in (data, asked))
-    left = data.withColumn("q_block", F.explode(F.lit(query_blocks).cast("array<long>")))
-    right = asked.select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("vectors").alias("q_vectors"), F.explode(F.lit(data_blocks).cast("array<long>")).alias("block"))
-    found = left.join(right, ["block", "q_block"]).mapInPandas(lambda it: _search(it, k), "query_id long, vec_id long, score long")
+    # Query blocks are copied to every part of the data, whose own blocks are moved once.  A
+    # merge join reads both from sorted files, so no side has to fit in memory as a whole.
+    parts = min(PARTS, max(1, data.count()))
+    left = asked.select(F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("vectors").alias("q_vectors"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    right = data.select("ids", "width", "vectors", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int").alias("part"))
+    found = left.join(right.hint("merge"), "part").mapInPandas(lambda it: _search(it, k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

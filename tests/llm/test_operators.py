@@ -129,6 +129,15 @@ def test_top_k_matches_brute_force(spark):
     assert {tuple(r) for r in topk.top_k(table, table.where("vec_id % 50 = 0")).collect()} == want
 
 
+def test_top_k_over_many_blocks_broadcasts_no_vectors(spark):
+    values = np.random.default_rng(2).integers(-9, 9, size=(240, 4))
+    table = spark.createDataFrame([(i, (v / 1024).tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>").repartition(7)
+    found = topk.top_k(table, table.where("vec_id % 40 = 0"), k=5)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {q: sorted((-int(values[i] @ values[q]), i) for i in range(240) if i != q)[:5] for q in range(0, 240, 40)}
+    assert {tuple(r) for r in found.collect()} == {(q, rank, i, -score) for q, best in want.items() for rank, (score, i) in enumerate(best, 1)}
+
+
 def test_token_files_read_back_what_the_tokenizer_gives(spark, docs, scratch):
     from tokenizers import Tokenizer
 
