@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from eventgate.llm.bloom import flag_possible, join_few
 from eventgate.llm.components import connected
-from eventgate.llm.storage import map_texts, read_table, stored
+from eventgate.llm.storage import ROWS, batches_of, map_texts, read_table, stored
 from eventgate.llm.word_hashes import mix, word_hashes
 
 SHINGLE = 5
@@ -50,6 +50,8 @@ SAMPLE = 6
 #: Of two similar sets, one has at least this part of itself left at the first token they share.
 EARLY = 2 * SIMILAR / (100 + SIMILAR)
 BLOCK = 128
+#: Pairs of blocks that go to Python at once, each with the shingles of ``2 * BLOCK`` documents.
+BLOCK_PAIRS = 2
 RARE = 1 << 56  # tokens below this have rank 0
 #: Every document lists all its tokens below this, a quarter of the rare ones.
 SEEN = RARE // 4
@@ -124,7 +126,8 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     while parts > FAN_IN:
         parts = -(-parts // FAN_IN)
         sketch = sketch.repartition(parts).mapInPandas(_add_counts, "counts binary")
-    found = sketch.repartition(1).mapInPandas(_rank_cells, "ranks binary").first()
+    with batches_of(docs.sparkSession, ROWS):
+        found = sketch.repartition(1).mapInPandas(_rank_cells, "ranks binary").first()
     return np.frombuffer(found["ranks"], "uint8") if found else np.zeros(CELLS, dtype="uint8")
 
 
@@ -167,26 +170,27 @@ def _enough_left(rest: str, other_rest: str):
     return 100 / (1 / F.col(rest) + 1 / F.col(other_rest) - 1) >= SIMILAR - 1e-6
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks) -> DataFrame:
-    """The pairs ``a, b`` of documents whose similarity is high enough, checked on all their shingles."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _token_sets(docs: DataFrame, wanted: DataFrame, ranks) -> DataFrame:
+    """``id, tokens`` of the wanted documents."""
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "tokens": [found.tobytes() for found in tokens(batch["text"], ranks.value)]})
+            yield pd.DataFrame({"id": batch["id"], "tokens": list(tokens(batch["text"], ranks.value))})
+
+    return map_texts(join_few(docs, wanted, "id", "inner"), listed, T.StructType([docs.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))]))
 
-    @F.pandas_udf(T.BooleanType())
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, "int64"), np.frombuffer(b, "int64")
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
 
+def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks, name: str) -> DataFrame:
+    """The pairs ``a, b`` of documents whose similarity is high enough, checked on all their shingles.
+
+    Spark compares the sets within the join, so pairs with all their shingles never leave it.
+    """
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     # Both joins read one shuffle of these sets, so they aren't written to a table first.
-    found = map_texts(join_few(docs, wanted, "id", "inner"), sets, T.StructType([docs.schema["id"], T.StructField("tokens", T.BinaryType())]))
+    found = _token_sets(docs, wanted, ranks)
     left, right = (found.select(F.col("id").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-    return pairs.join(right, "b").join(left, "a").where(similar("a_tokens", "b_tokens")).select("a", "b")
+    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    similar = both.cast("long") * (100 + SIMILAR) >= (F.size("a_tokens") + F.size("b_tokens")).cast("long") * SIMILAR
+    return stored(pairs.join(right, "b").join(left, "a").where(similar).select("a", "b"), name, rows=ROWS)
 
 
 def _family_pairs(nodes: DataFrame) -> DataFrame:
@@ -267,7 +271,7 @@ def _links_between(passed: DataFrame, members: DataFrame, family: DataFrame, row
     """
     nth = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("id"), "id"))
     few = members.withColumn("nth", nth).where(F.col("nth") <= SAMPLE).drop("nth").withColumn("component", F.col("grp"))
-    first = stored(similar_pairs(stored(_pairs_between(passed, few), "sampled-pairs"), rows, ranks), "sampled-links")
+    first = similar_pairs(stored(_pairs_between(passed, few), "sampled-pairs"), rows, ranks, "sampled-links")
     now = join_few(members, connected(family.unionByName(first)), "id").withColumn("component", F.coalesce("component", "id"))
     now = stored(now, "open-members")
     large = stored(now.groupBy("grp").agg(F.count("*").alias("size"), F.min("component").alias("component")).where(F.col("size") > SAMPLE), "large-groups")
@@ -276,7 +280,7 @@ def _links_between(passed: DataFrame, members: DataFrame, family: DataFrame, row
     pairs = _pairs_between(sides.where("large IS NULL AND other_large IS NULL").select("grp", "other"), now)
     asked = sides.where("large OR other_large").select(
         F.when(F.col("large"), F.col("other")).otherwise(F.col("grp")).alias("grp"), F.when(F.col("large"), F.col("grp")).otherwise(F.col("other")).alias("to"))
-    return first.unionByName(similar_pairs(stored(pairs, "open-pairs"), rows, ranks)).unionByName(_links_to_large(asked, large, now, rows, ranks))
+    return first.unionByName(similar_pairs(stored(pairs, "open-pairs"), rows, ranks, "open-links")).unionByName(_links_to_large(asked, large, now, rows, ranks))
 
 
 def _first_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -303,10 +307,6 @@ def _links_to_large(asked: DataFrame, large: DataFrame, members: DataFrame, rows
     Both sides meet in blocks.  The large group is connected already, so one link for each
     query and block is enough.
     """
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "tokens": list(tokens(batch["text"], ranks.value))})
-
     def blocks(sets: DataFrame, name: str) -> DataFrame:
         counted = sets.groupBy("to").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         placed = sets.join(counted, "to").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -316,26 +316,26 @@ def _links_to_large(asked: DataFrame, large: DataFrame, members: DataFrame, rows
     queries = stored(asked.join(homes, "to").join(members, "grp").where("component <> home").select("id", "n", "to"), "group-queries")
     inside = stored(queries.select("to").distinct().join(members.withColumnRenamed("grp", "to"), "to").select("to", "id"), "group-members")
     needed = stored(queries.select("id").unionByName(inside.select("id")).distinct(), "group-documents")
-    sets = stored(map_texts(join_few(rows, needed, "id", "inner"), listed, T.StructType([rows.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))])), "group-sets")
+    sets = stored(_token_sets(rows, needed, ranks), "group-sets", rows=ROWS)
     union = sets.join(inside, "id").select("to", F.explode("tokens").alias("token")).distinct()
     held = sets.join(queries, "id").select("id", "n", "to", F.explode("tokens").alias("token")).join(union, ["to", "token"])
     let_in = held.groupBy("id", "to", "n").agg(F.count("*").alias("overlap")).where(F.col("overlap") * 100 >= F.col("n") * SIMILAR)
     left = blocks(sets.join(stored(let_in.select("id", "to"), "group-hits"), "id"), "queries")
     kind = rows.schema["id"].dataType
-    return left.join(blocks(sets.join(inside, "id"), "documents"), "to").mapInPandas(
-        _first_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    met = left.join(blocks(sets.join(inside, "id"), "documents"), "to")
+    return stored(met.mapInPandas(_first_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])), "group-links", rows=BLOCK_PAIRS)
 
 
 def _components(rows: DataFrame) -> DataFrame:
     """``id, n, component`` of every row; the component is null without links."""
     ranks = rows.sparkSession.sparkContext.broadcast(shingle_ranks(rows))
-    features = stored(_features(rows, ranks), "shingle-features")
+    features = stored(_features(rows, ranks), "shingle-features", rows=ROWS)
     known = features.where("n > 0")
     same = stored(known.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1"), "equal-sets")
     copies = stored(join_few(known.select("id", "digest"), same, "digest", "inner").where("id <> b").select(F.col("id").alias("a"), "b"), "equal-links")
     dropped = copies.select(F.col("a").alias("id"), F.lit(True).alias("copy")).distinct()
     nodes = join_few(known.drop("digest"), dropped, "id").where("copy IS NULL").drop("copy")
-    family = stored(similar_pairs(stored(_family_pairs(nodes), "family-pairs"), rows, ranks), "family-links")
+    family = similar_pairs(stored(_family_pairs(nodes), "family-pairs"), rows, ranks, "family-links")
     across = _links_between(*_open_groups(nodes, connected(family)), family, rows, ranks)
     groups = connected(copies.unionByName(family).unionByName(across))
     return features.select("id", "n").join(groups, "id", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 import pandas as pd
 import pyarrow as pa
@@ -17,14 +18,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within this block, Spark passes at most ``rows`` rows at a time to Python.
+
+    Both sides hold a whole batch in memory outside the JVM's heap, so wide rows need
+    smaller batches than Spark's default of 10,000 rows.  The session's own setting comes
+    back afterwards, and a smaller one holds.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then start from files that every executor can read again, and Spark
-    knows their true size, so it broadcasts a table only while it is small.
+    knows their true size, so it broadcasts a table only while it is small.  ``rows``
+    limits the batches that go to Python meanwhile.
     """
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with batches_of(df.sparkSession, rows) if rows else nullcontext():
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

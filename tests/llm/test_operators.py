@@ -242,3 +242,24 @@ def test_pages_that_share_a_rare_passage_are_not_paired(spark, monkeypatch):
     ((cells, pairs),) = seen
     assert cells.groupBy("token").count().where("count = 3").count() > 0
     assert pairs.count() == 0
+
+
+def test_large_groups_are_compared_in_small_batches(spark, monkeypatch):
+    """Pairs of blocks hold the shingles of many documents, so few may be in Python's memory at once."""
+    def watched(batches, links=near_dedup._first_links, most=2):
+        for batch in batches:
+            assert len(batch) <= most
+            yield from links(iter([batch]))
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    monkeypatch.setattr(near_dedup, "_first_links", watched)
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(i, f"{text} end{i}") for i in range(60)], "id long, text string")
+    members = spark.createDataFrame([(i, i // 30 * 30, 57, i // 30 * 30) for i in range(60)], "id long, grp long, n long, component long")
+    large = spark.createDataFrame([(30, 30)], "grp long, component long")
+    asked = spark.createDataFrame([(0, 30)], "grp long, to long")
+    ranks = spark.sparkContext.broadcast(near_dedup.shingle_ranks(rows))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    links = near_dedup._links_to_large(asked, large, members, rows, ranks).collect()
+    assert {r["a"] for r in links} == set(range(30)) and all(r["b"] >= 30 for r in links)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
