@@ -15,6 +15,9 @@ or more.  The result is the connected component of every document.
    stores all its tokens below a fixed value, so those that only one group has are known
    not to be shared, wherever they stand, and count as gone too.  Only tokens with enough
    left make pairs of groups; pages that have no more than a template in common make none.
+   Documents that may be in such a pair are first read again for all their rare tokens.
+   Texts made from one source with many changes each then drop out one by one, as their
+   pairs would grow with the square of their number.
 4. Groups that pass this bound are opened, and their documents are compared exactly.
 
 No link is lost: every step but the first comparison only leaves out pairs that can't be
@@ -170,13 +173,20 @@ def _enough_left(rest: str, other_rest: str):
     return 100 / (1 / F.col(rest) + 1 / F.col(other_rest) - 1) >= SIMILAR - 1e-6
 
 
-def _token_sets(docs: DataFrame, wanted: DataFrame, ranks) -> DataFrame:
-    """``id, tokens`` of the wanted documents."""
+def _sizes_allow(n: str, most: str, rest: str, m: str, other_most: str, other_rest: str):
+    """Whether sets of ``n`` to ``most`` and ``m`` to ``other_most`` tokens can be similar that share at most these parts."""
+    both = F.least(F.col(most) * F.col(rest), F.col(other_most) * F.col(other_rest))
+    return both * (100 + SIMILAR) >= (F.col(n) + F.col(m)) * SIMILAR - 1e-3
+
+
+def _token_sets(docs: DataFrame, wanted: DataFrame, ranks, below: int | None = None) -> DataFrame:
+    """The wanted documents with their ``tokens``, or only those below a value."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "tokens": list(tokens(batch["text"], ranks.value))})
+            found = tokens(batch["text"], ranks.value)
+            yield batch.drop(columns="text").assign(tokens=[x if below is None else x[: np.searchsorted(x, below)] for x in found])
 
-    return map_texts(join_few(docs, wanted, "id", "inner"), listed, T.StructType([docs.schema["id"], T.StructField("tokens", T.ArrayType(T.LongType()))]))
+    return map_texts(join_few(docs, wanted, "id", "inner"), listed, T.StructType([*wanted.schema, T.StructField("tokens", T.ArrayType(T.LongType()))]))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks, name: str) -> DataFrame:
@@ -222,6 +232,25 @@ def token_entries(placed: DataFrame) -> DataFrame:
     return shared.select("id", "grp", "n", "token", ((F.col("n") - gone) / F.col("n")).alias("rest"))
 
 
+def shared_parts(entries: DataFrame, nodes: DataFrame, rows: DataFrame, ranks) -> DataFrame:
+    """``id, part`` for the documents that may have a link to another group: the most of itself that each can share.
+
+    Every rare token of theirs counts, wherever it stands: one that no other group among
+    these documents has can't be shared.  A document with many changes of its own is known
+    by that alone, without meeting the others that were made from the same text.
+    """
+    left = entries.where(F.col("rest") >= SIMILAR / 100 - 1e-6)
+    meeting = left.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.max("rest").alias("best")).where((F.col("low") < F.col("high")) & (F.col("best") >= EARLY - 1e-6))
+    possible = stored(left.join(meeting.select("token"), "token").select("id", "grp").distinct(), "possible-documents")
+    listed = _token_sets(rows, possible, ranks, RARE).select("id", "grp", F.explode("tokens").alias("token"))
+    holders = Window.partitionBy("token")
+    alone = F.min("grp").over(holders) == F.max("grp").over(holders)
+    # A share, since rows with equal keys list their tokens more than once.
+    counted = listed.select("id", alone.alias("alone")).groupBy("id").agg((F.count_if("alone") / F.count("*")).alias("alone"))
+    rare = join_few(nodes.select("id", "rare"), stored(counted, "own-tokens", rows=ROWS), "id", "inner")
+    return stored(rare.select("id", (1 - F.col("rare") * F.col("alone")).alias("part")).distinct(), "shared-parts")
+
+
 def early_pairs(cells: DataFrame) -> DataFrame:
     """Pairs ``grp, other`` of groups that share a token at which documents of both can still be similar.
 
@@ -230,7 +259,7 @@ def early_pairs(cells: DataFrame) -> DataFrame:
     """
     other = cells.select("token", *(F.col(c).alias(f"other_{c}") for c in ("grp", "rest", "n", "most")))
     sizes = (F.col("most") * 100 >= F.col("other_n") * SIMILAR) & (F.col("other_most") * 100 >= F.col("n") * SIMILAR)
-    met = cells.where(F.col("rest") >= EARLY - 1e-6).join(other, "token").where((F.col("grp") != F.col("other_grp")) & sizes & _enough_left("rest", "other_rest"))
+    met = cells.where(F.col("rest") >= EARLY - 1e-6).join(other, "token").where((F.col("grp") != F.col("other_grp")) & sizes & _enough_left("rest", "other_rest") & _sizes_allow("n", "most", "rest", "other_n", "other_most", "other_rest"))
     return met.select(F.least("grp", "other_grp").alias("grp"), F.greatest("grp", "other_grp").alias("other")).distinct()
 
 
@@ -243,10 +272,11 @@ def _overlapping(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return left.join(right, ["other", "token"]).groupBy("grp", "other").agg(F.count("*").alias("overlap"), needed.alias("needed")).where("overlap >= needed").select("grp", "other")
 
 
-def _open_groups(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _open_groups(nodes: DataFrame, groups: DataFrame, rows: DataFrame, ranks) -> tuple[DataFrame, DataFrame]:
     """Pairs of groups that the token-group matrix lets through, and the documents in them."""
     placed = join_few(nodes.select("id", "n", "seen", "first"), groups.withColumnRenamed("component", "grp"), "id").withColumn("grp", F.coalesce("grp", "id"))
     entries = stored(token_entries(placed), "token-entries")
+    entries = join_few(entries, shared_parts(entries, nodes, rows, ranks), "id").withColumn("rest", F.least("rest", "part"))
     cells = stored(entries.groupBy("token", "grp").agg(F.max("rest").alias("rest"), F.min("n").alias("n"), F.max("n").alias("most")), "token-groups")
     passed = stored(_overlapping(stored(early_pairs(cells), "early-pairs"), cells), "open-groups")
     opened = passed.select(F.explode(F.array("grp", "other")).alias("grp")).distinct()
@@ -259,7 +289,7 @@ def _pairs_between(passed: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of documents from both groups of each pair that aren't in one component already."""
     left = members.select("grp", F.col("id").alias("a"), "n", "rest", "component")
     right = members.select(F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("rest").alias("other_rest"), F.col("component").alias("other_component"))
-    possible = _may_be_similar("n", "m") & _enough_left("rest", "other_rest") & (F.col("component") != F.col("other_component"))
+    possible = _may_be_similar("n", "m") & _enough_left("rest", "other_rest") & _sizes_allow("n", "n", "rest", "m", "m", "other_rest") & (F.col("component") != F.col("other_component"))
     return passed.join(left, "grp").join(right, (right["other"] == passed["other"]) & possible).select("a", "b")
 
 
@@ -336,7 +366,7 @@ def _components(rows: DataFrame) -> DataFrame:
     dropped = copies.select(F.col("a").alias("id"), F.lit(True).alias("copy")).distinct()
     nodes = join_few(known.drop("digest"), dropped, "id").where("copy IS NULL").drop("copy")
     family = similar_pairs(stored(_family_pairs(nodes), "family-pairs"), rows, ranks, "family-links")
-    across = _links_between(*_open_groups(nodes, connected(family)), family, rows, ranks)
+    across = _links_between(*_open_groups(nodes, connected(family), rows, ranks), family, rows, ranks)
     groups = connected(copies.unionByName(family).unionByName(across))
     return features.select("id", "n").join(groups, "id", "left")
 

@@ -244,6 +244,19 @@ def test_pages_that_share_a_rare_passage_are_not_paired(spark, monkeypatch):
     assert pairs.count() == 0
 
 
+def test_texts_with_many_changes_to_one_source_are_not_paired(spark, monkeypatch):
+    """In a large table the shingles of such a family are too few to stand out."""
+    texts = [" ".join(f"own{i}x{k}" if k % 20 == i % 20 else f"w{k}" for k in range(400)) for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate([*texts, texts[0] + " end"])), "doc_id long, text string")
+    seen, early_pairs = [], near_dedup.early_pairs
+    monkeypatch.setattr(near_dedup, "shingle_ranks", lambda rows: np.zeros(near_dedup.CELLS, dtype="uint8"))
+    monkeypatch.setattr(near_dedup, "early_pairs", lambda cells: seen.append((cells, early_pairs(cells))) or seen[-1][1])
+    assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_groups(pages).collect()} == {i: i % 40 for i in range(41)}
+    ((cells, pairs),) = seen
+    assert cells.groupBy("token").count().where("count > 20").count() > 0
+    assert pairs.count() == 0
+
+
 def test_large_groups_are_compared_in_small_batches(spark, monkeypatch):
     """Pairs of blocks hold the shingles of many documents, so few may be in Python's memory at once."""
     def watched(batches, links=near_dedup._first_links, most=2):
